@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foodseg.functions.vectors import INF
 from foodseg.operators.deltas import PAYLOAD, merge_catalog
 from foodseg.operators.runs import latest_published_run_id, load_run_model
+from foodseg.plans.model import nearest_centre_sql
 from foodseg.session import new_work_dir
 from foodseg.sources import tables
 
@@ -62,6 +63,16 @@ FROM d GROUP BY batch_id
 """.format(payload=", ".join(PAYLOAD))
 
 
+RESCORE_CHANGED_PRODUCTS_SQL = (
+    "WITH merged AS ("
+    + DELTA_UPSERT_CATALOG_SQL
+    + "), touched AS (SELECT * FROM merged WHERE code IN (SELECT code FROM product_deltas WHERE op = 'upsert')),"
+    + nearest_centre_sql(
+        "touched", "status = 'published' AND started_at = (SELECT max(started_at) FROM label_runs WHERE status = 'published')"
+    )
+    + "\nSELECT code, prediction FROM labelled"
+)
+
 def delta_upsert_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Current catalog after all change batches, written as a table and read back."""
     merged = merge_catalog(tables.food_products(spark, data_dir), tables.product_deltas(spark, data_dir))

@@ -132,6 +132,53 @@ WHERE r.scales IS NOT NULL
 """
 
 
+CENTRE_DRIFT_SQL = """
+WITH rc AS (SELECT DISTINCT run_id, cluster, centre FROM run_centres),
+runs AS (
+  SELECT run_id, feature_set, scales FROM label_runs
+  WHERE status = 'published' AND run_id IN (SELECT run_id FROM rc)
+),
+r2 AS (SELECT run_id, lag(run_id) OVER (PARTITION BY feature_set ORDER BY run_id) AS prev FROM runs),
+vals AS (
+  SELECT rc.run_id, rc.cluster, t.i, rc.centre[t.i] * r.scales[t.i] AS v
+  FROM rc JOIN runs r USING (run_id), range(1, len(rc.centre) + 1) t(i)
+),
+pairs AS (
+  SELECT a.run_id, a.cluster, r2.prev AS previous_run_id, b.cluster AS pc, sqrt(sum((a.v - b.v) ^ 2)) AS d
+  FROM vals a JOIN r2 ON a.run_id = r2.run_id JOIN vals b ON b.run_id = r2.prev AND b.i = a.i
+  GROUP BY a.run_id, a.cluster, r2.prev, b.cluster
+)
+SELECT run_id, cluster, previous_run_id, arg_min(pc, (d, pc))::INT AS nearest_previous, min(d) AS distance
+FROM pairs GROUP BY run_id, cluster, previous_run_id
+"""
+
+LABEL_STABILITY_SQL = """
+WITH c AS (
+  SELECT run_id, cluster, (row_number() OVER (PARTITION BY run_id ORDER BY centre, cluster) - 1) AS canonical
+  FROM (SELECT DISTINCT run_id, cluster, centre FROM run_centres)
+),
+runs AS (
+  SELECT run_id, row_number() OVER (ORDER BY run_id) - 1 AS idx
+  FROM (SELECT DISTINCT run_id FROM published_labels WHERE line_no IS NOT NULL)
+  WHERE run_id IN (SELECT run_id FROM c)
+),
+lab AS (
+  SELECT p.line_no, r.idx, max(c.canonical) AS canonical
+  FROM published_labels p JOIN runs r ON p.run_id = r.run_id
+  LEFT JOIN c ON c.run_id = p.run_id AND c.cluster = p.prediction
+  WHERE p.line_no IS NOT NULL
+  GROUP BY p.line_no, r.idx
+),
+steps AS (
+  SELECT *, lag(idx) OVER w AS pidx, lag(canonical) OVER w AS pc
+  FROM lab WINDOW w AS (PARTITION BY line_no ORDER BY idx)
+)
+SELECT line_no, count(*)::INT AS runs, count(DISTINCT canonical)::INT AS distinct_labels,
+       (list(canonical ORDER BY idx DESC))[1]::INT AS last_label,
+       count(*) FILTER (WHERE pidx = idx - 1 AND (pc = canonical) IS NOT TRUE)::INT AS changes
+FROM steps GROUP BY line_no
+"""
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.published_labels(spark, data_dir)
 

@@ -50,6 +50,60 @@ FROM d GROUP BY line_no
     sq=" + ".join(f"(s.z{i} - c.centre[{i + 1}]) ^ 2" for i in range(len(FEATURES))),
 )
 
+def nearest_centre_sql(source: str, run_filter: str, features: list[str] = FEATURES) -> str:
+    """CTEs labelling rows of ``source`` with the nearest centre of the run chosen by ``run_filter``.
+
+    Defines ``run`` and ``labelled`` (the source columns plus ``z0..``,
+    ``inf``, ``min_sq`` and ``prediction``); an infinite feature, or a zero
+    vector under cosine, gives a NULL prediction.
+    """
+    d = len(features)
+    zs = ", ".join(
+        f"CASE WHEN run.scales[{i + 1}] = 0 THEN 0.0 "
+        f"ELSE (CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END) / run.scales[{i + 1}] END AS z{i}"
+        for i, c in enumerate(features)
+    )
+    inf = " OR ".join(f"coalesce(isinf({c}), false)" for c in features)
+    zz = " + ".join(f"s.z{i} * s.z{i}" for i in range(d))
+    zc = " + ".join(f"s.z{i} * c.centre[{i + 1}]" for i in range(d))
+    cc = " + ".join(f"c.centre[{i + 1}] * c.centre[{i + 1}]" for i in range(d))
+    sq = " + ".join(f"(s.z{i} - c.centre[{i + 1}]) ^ 2" for i in range(d))
+    return f"""
+run AS (SELECT * FROM label_runs WHERE {run_filter}),
+src AS (SELECT row_number() OVER () AS rid, * FROM {source}),
+scaled AS (SELECT src.*, ({inf}) AS inf, {zs} FROM src, run),
+d AS (
+  SELECT s.rid, c.cluster, {sq} AS sq,
+         CASE WHEN run.distance_measure = 'cosine'
+              THEN CASE WHEN ({zz}) = 0 THEN NULL ELSE 1 - ({zc}) / (sqrt({zz}) * sqrt({cc})) END
+              ELSE {sq} END AS dist
+  FROM scaled s, (SELECT DISTINCT run_id, cluster, centre FROM run_centres) c, run
+  WHERE c.run_id = run.run_id
+),
+best AS (
+  SELECT rid, CASE WHEN count(dist) = 0 THEN NULL ELSE arg_min(cluster, (dist, cluster)) END AS p,
+         min(sq) AS min_sq
+  FROM d GROUP BY rid
+),
+labelled AS (
+  SELECT s.*, best.min_sq, CASE WHEN s.inf THEN NULL ELSE best.p END::INT AS prediction
+  FROM scaled s JOIN best USING (rid)
+)"""
+
+
+CENTRE_DISTANCE_OUTLIERS_SQL = (
+    "WITH fin AS (SELECT * FROM food_products WHERE "
+    + " AND ".join(f"coalesce(NOT isinf({c}), true)" for c in FEATURES)
+    + "),"
+    + nearest_centre_sql("fin", "run_id = 4").replace("run.distance_measure = 'cosine'", "false")
+    + """
+SELECT row_number() OVER (ORDER BY sqrt(min_sq) DESC, line_no)::INT AS rank, line_no, code, prediction,
+       sqrt(min_sq) AS distance
+FROM labelled ORDER BY rank LIMIT 100
+"""
+)
+
+
 _LABELLED_RUN5 = """
 WITH lab AS (
   SELECT f.line_no, p.prediction AS cluster, {filled}
