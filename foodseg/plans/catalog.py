@@ -228,16 +228,20 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_codes_by_creator(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Lines and estimated distinct barcodes per contributor (HyperLogLog++, relative error ``rsd``).
-
-    Sketches merge map-side, so the hot bulk-import account costs one sketch
-    per task rather than a shuffle of its codes.
+def approx_distinct_codes_by_creator(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Lines and estimated distinct barcodes per contributor, from HLL sketches.
+
+    Each task builds one sketch per creator and sketches merge before the
+    shuffle, so the hot bulk-import account costs one sketch per task rather
+    than a shuffle of its codes.  The sketch keeps exact hash coupons while a
+    creator has few codes and switches to HLL registers (2^lg_config_k of
+    them, about 0.8% relative error at 14) only for large ones, so small
+    creators are counted exactly and cost little memory.
     """
     fp = _fp(spark, data_dir).select("creator", "code")
     return fp.groupBy("creator").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("code", rsd).cast("double").alias("distinct_codes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("code", lg_config_k)).cast("double").alias("distinct_codes"),
     )
 
 
