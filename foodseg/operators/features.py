@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foodseg.functions.vectors import (
-    all_of,
     any_of,
     filled,
     is_infinite,
@@ -42,19 +41,14 @@ def feature_set_columns(feature_sets: DataFrame, set_name: str) -> list[str]:
     ``feature_sets`` is a lookup table of a few rows per set; it is read on the
     driver like any other model parameter.
     """
-    rows = (
-        feature_sets.filter(F.col("set_name") == set_name)
-        .select("slot", "column_name")
-        .distinct()
-        .orderBy("slot")
-        .collect()
-    )
-    if not rows:
+    rows = feature_sets.filter(F.col("set_name") == set_name).select("slot", "column_name").collect()
+    by_slot = sorted({(int(r["slot"]), r["column_name"]) for r in rows})
+    if not by_slot:
         raise ValueError(f"unknown feature set {set_name!r}")
-    slots = [r["slot"] for r in rows]
+    slots = [s for s, _ in by_slot]
     if slots != list(range(len(slots))):
         raise ValueError(f"feature set {set_name!r} has slots {slots}, expected 0..{len(slots) - 1}")
-    return [r["column_name"] for r in rows]
+    return [c for _, c in by_slot]
 
 
 def fill_missing(df: DataFrame) -> DataFrame:
@@ -193,7 +187,3 @@ def scale_assembled(df: DataFrame, features: list[str]) -> DataFrame:
     kept = df.filter(~has_infinite(features))
     scaler = scaler_fit(kept, features)
     return kept.select(F.col("line_no"), to_array(scaler.scaled()).alias("scaled_features"))
-
-
-def all_features_missing(features: list[str]) -> Column:
-    return all_of([is_missing(c) for c in features])

@@ -4,16 +4,18 @@ A snapshot's only row identity may be its position, so diffs pair rows by a
 0-based ordinal.  A global ``row_number()`` window would run in one task; here
 the rows are range-partitioned and sorted on the ordering key, each row is
 tagged with its partition and its index inside it, and the only global step is
-a running sum over one small row per (partition, group).  The tagged rows are
-written once so that both passes see the same partitioning.
+a running sum over one small row per (partition, group), done on the driver
+and broadcast back.  The tagged rows are written once so that both passes see
+the same partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from foodseg.session import bounded_broadcast, materialize
+from foodseg.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -40,12 +42,28 @@ def with_row_num(
         ),
         "ordinal_tagged",
     )
-    counts = tagged.groupBy("_pid", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
+    counts = (
+        tagged.groupBy("_pid", *group_cols)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
+        .collect()
     )
-    w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *group_cols, "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    joined = tagged.join(bounded_broadcast(offsets), ["_pid", *group_cols])
+    # One row per (partition, group) that holds rows: at most the number of
+    # partitions plus the number of groups, so the offsets are driver-sized.
+    offsets, running = [], {}
+    def order(r):
+        return tuple((r[g] is None, r[g]) for g in group_cols), r["_pid"]
+
+    for r in sorted(counts, key=order):
+        key = tuple(r[g] for g in group_cols)
+        offsets.append((r["_pid"], *key, r["_first"], running.get(key, 0)))
+        running[key] = running.get(key, 0) + r["_n"]
+    schema = T.StructType(
+        [T.StructField("_pid", T.LongType())]
+        + [tagged.schema[g] for g in group_cols]
+        + [T.StructField("_first", T.LongType()), T.StructField("_offset", T.LongType())]
+    )
+    table = df.sparkSession.createDataFrame(offsets, schema)
+    joined = tagged.join(F.broadcast(table), ["_pid", *group_cols])
     row_num = (F.col("_offset") + F.col("_local") - F.col("_first")).cast("bigint").alias(name)
     return joined.select(*df.columns, row_num)
 

@@ -61,11 +61,17 @@ def validation_counts(df: DataFrame, columns: list[str], features: list[str]) ->
     )
 
 
+def _finite_only(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Each column's finite values, others as NULL, computed once ahead of the aggregates."""
+    return df.select(*[finite_or_null(c).alias(f"_f{i}") for i, c in enumerate(columns)])
+
+
 def finite_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, min and max of the finite values."""
+    df = _finite_only(df, columns)
     aggs: list[Column] = []
-    for i, c in enumerate(columns):
-        x = finite_or_null(c)
+    for i, _ in enumerate(columns):
+        x = F.col(f"_f{i}")
         aggs += [
             F.count(x).alias(f"n_{i}"),
             F.avg(x).alias(f"mean_{i}"),
@@ -80,9 +86,10 @@ def finite_stats(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def finite_quantiles(df: DataFrame, columns: list[str], probs: list[float], names: list[str]) -> DataFrame:
     """Per column: exact count of finite values and approximate quantiles of them."""
+    df = _finite_only(df, columns)
     aggs: list[Column] = []
-    for i, c in enumerate(columns):
-        x = finite_or_null(c)
+    for i, _ in enumerate(columns):
+        x = F.col(f"_f{i}")
         aggs += [F.count(x).alias(f"n_{i}"), F.percentile_approx(x, probs, QUANTILE_ACCURACY).alias(f"q_{i}")]
     out = per_column(df.agg(*aggs), columns, {"n": "n", "q": "q"})
     return out.select(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foodseg.functions.vectors import filled, lexicographic_order, nearest_centre, safe_div
+from foodseg.functions.vectors import filled, nearest_centre, safe_div
 from foodseg.operators.features import check_numeric, feature_set_columns, has_infinite
 
 
@@ -38,23 +38,14 @@ class RunModel:
 
 def latest_published_run_id(label_runs: DataFrame) -> int | None:
     """The run readers treat as current: status published, latest started_at."""
-    row = (
-        label_runs.filter(F.col("status") == "published")
-        .orderBy(F.col("started_at").desc(), F.col("run_id").desc())
-        .select("run_id")
-        .first()
-    )
-    return None if row is None else int(row["run_id"])
-
-
-def current_run_flag(label_runs: DataFrame) -> DataFrame:
-    """label_runs with ``is_current``, true only for the latest published run."""
-    latest = latest_published_run_id(label_runs)
-    return label_runs.withColumn("is_current", F.coalesce(F.col("run_id") == F.lit(latest), F.lit(False)))
+    rows = label_runs.filter(F.col("status") == "published").select("run_id", "started_at").collect()
+    if not rows:
+        return None
+    return int(max(rows, key=lambda r: (r["started_at"], r["run_id"]))["run_id"])
 
 
 def run_centre_map(run_centres: DataFrame, run_id: int) -> dict[int, list[float]]:
-    rows = run_centres.filter(F.col("run_id") == run_id).select("cluster", "centre").distinct().collect()
+    rows = run_centres.filter(F.col("run_id") == run_id).select("cluster", "centre").collect()
     return {int(r["cluster"]): [float(x) for x in r["centre"]] for r in rows}
 
 
@@ -87,18 +78,9 @@ def label_rows(model: RunModel, catalog: DataFrame, carry: list[str]) -> DataFra
 def canonical_map(run_centres: DataFrame) -> DataFrame:
     """(run_id, cluster, canonical): each run's clusters renumbered by lexicographic centre order.
 
-    ``sort_array`` on arrays compares element by element, so the order is
-    computed by Spark without bringing centres to the driver.
+    Arrays order element by element in Spark, so a window ordered by the
+    centre array numbers the clusters without bringing centres to the driver.
     """
     rc = run_centres.select("run_id", "cluster", "centre").distinct()
     w = Window.partitionBy("run_id").orderBy(F.col("centre").asc(), F.col("cluster").asc())
     return rc.select("run_id", "cluster", (F.row_number().over(w) - 1).cast("int").alias("canonical"))
-
-
-def centre_order(centres: dict[int, list[float]]) -> dict[int, int]:
-    return {cid: i for i, cid in enumerate(lexicographic_order(centres))}
-
-
-def run_index(runs: DataFrame, order_col: str = "run_id") -> DataFrame:
-    """runs with ``idx``, their 0-based place in ``order_col`` order (a small table)."""
-    return runs.withColumn("idx", F.row_number().over(Window.orderBy(order_col)) - 1)

@@ -11,7 +11,7 @@ from foodseg.operators import kmeans as km
 from foodseg.operators import silhouette as sil
 from foodseg.operators.features import check_numeric, has_infinite
 from foodseg.operators.runs import label_rows, load_run_model
-from foodseg.plans.prepare import prepare_catalog, write_left_out
+from foodseg.plans.prepare import prepare_catalog
 from foodseg.session import materialize
 from foodseg.sources import tables
 from foodseg.sources.tables import FEATURES
@@ -215,8 +215,7 @@ SELECT (SELECT avg(s) FROM s) AS silhouette, (SELECT count(*) FROM s)::BIGINT AS
 def _scaled_catalog(spark: SparkSession, data_dir: str):
     """Prepared catalog as ``line_no, z0..z5``, written once and kept for iterative passes."""
     p = prepare_catalog(spark, data_dir, FEATURES)
-    write_left_out(p, "quarantine_infinite")
-    z = km.persist(materialize(p.scaled_frame("z"), "scaled_catalog"))
+    z = km.persist(materialize(p.scaled_frame("z"), "scaled_catalog", spread=True))
     return p, z
 
 
@@ -299,6 +298,7 @@ def kmeans_warm_start_refit(spark: SparkSession, data_dir: str, run: int = 4) ->
         materialize(
             fp.filter(~model.has_infinite()).select(*[c.alias(n) for c, n in zip(model.vector(), zc)]),
             "warm_start_vectors",
+            spread=True,
         )
     )
     centres, sizes, iterations = km.warm_start(z, zc, model.centres)

@@ -44,7 +44,7 @@ def run_segmentation(
         p = prepare(catalog, features, ["line_no"])
         p.left_out.write.parquet(f"{store.root}/quarantine/{run_id}")
         zcols = [f"z{i}" for i in range(len(features))]
-        z = km.persist(materialize(p.scaled_frame("z"), "segmentation_vectors"))
+        z = km.persist(materialize(p.scaled_frame("z"), "segmentation_vectors", spread=True))
         res = km.fit(z, zcols, k=k, seed=seed)
         cols = [F.col(c) for c in zcols]
         labelled = z.select("line_no", *zcols, km.assign(cols, res.centres).alias("prediction"))

@@ -35,15 +35,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/foodseg/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, spread: bool = False) -> DataFrame:
     """Write ``df`` as parquet under a fresh work folder and read it back.
 
     This cuts the lineage: later stages read the written table, so a lost
     executor costs a re-read instead of a recomputation of the whole plan, and
-    every later pass sees exactly the same rows.
+    every later pass sees exactly the same rows.  With ``spread``, input
+    with fewer partitions than the cluster has cores is first spread over
+    all cores, for tables that iterative algorithms read many times; input
+    that is already wide is written as it is.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
