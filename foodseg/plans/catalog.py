@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foodseg.functions.vectors import all_of, any_of, finite_or_null, is_infinite, is_missing
+from foodseg.functions.vectors import all_of, any_of, finite_or_null, is_finite, is_infinite, is_missing
 from foodseg.operators import quality
 from foodseg.operators.dedup import copy_groups, latest_by
 from foodseg.operators.features import check_numeric, feature_set_columns
@@ -148,6 +148,28 @@ SELECT code, line_no, prediction, product_name FROM (
 """
 
 
+# Kilojoules per kilocalorie, and the relative tolerance of the energy checks.
+KJ_PER_KCAL = 4.184
+ENERGY_TOLERANCE = 0.05
+
+ENERGY_UNIT_CHECK_SQL = """
+WITH e AS (
+  SELECT line_no, code, energy_kcal_100g, energy_100g, energy_100g / energy_kcal_100g AS ratio
+  FROM food_products
+  WHERE isfinite(energy_kcal_100g) AND isfinite(energy_100g) AND energy_kcal_100g > 0 AND energy_100g > 0
+),
+c AS (
+  SELECT *, CASE
+    WHEN abs(ratio / {k} - 1) <= {t} THEN NULL
+    WHEN abs(ratio - 1) <= {t} THEN 'kj_equals_kcal'
+    WHEN abs(ratio / ({k} * 1000) - 1) <= {t} THEN 'kj_thousandfold'
+    WHEN abs(ratio / ({k} / 1000) - 1) <= {t} THEN 'kcal_thousandfold'
+    ELSE 'inconsistent' END AS issue
+  FROM e
+)
+SELECT line_no, code, energy_kcal_100g, energy_100g, ratio, issue FROM c WHERE issue IS NOT NULL
+""".format(k=KJ_PER_KCAL, t=ENERGY_TOLERANCE)
+
 def _fp(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.food_products(spark, data_dir)
 
@@ -327,3 +349,29 @@ def publish_segment_lookup(spark: SparkSession, data_dir: str, target: str | Non
     path = target or new_work_dir(spark, "segment_lookup")
     lookup.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def energy_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose two energy values disagree, with the likely unit error.
+
+    Energy is given twice, in kcal and in kJ, and kJ is 4.184 times kcal.
+    Lines with both values finite and positive are checked: a ratio near 1
+    means kJ was typed as kcal, near 4184 or 1/239 a value 1000 times too
+    large; any other mismatch beyond the tolerance is reported as
+    inconsistent.  Consistent lines are not returned.
+    """
+    fp = _fp(spark, data_dir).select("line_no", "code", "energy_kcal_100g", "energy_100g")
+    kcal, kj = F.col("energy_kcal_100g"), F.col("energy_100g")
+    checked = fp.filter(is_finite(kcal) & is_finite(kj) & (kcal > 0) & (kj > 0)).withColumn("ratio", kj / kcal)
+
+    def near(target: float) -> F.Column:
+        return F.abs(F.col("ratio") / F.lit(target) - 1) <= F.lit(ENERGY_TOLERANCE)
+
+    issue = (
+        F.when(near(KJ_PER_KCAL), F.lit(None))
+        .when(near(1.0), F.lit("kj_equals_kcal"))
+        .when(near(KJ_PER_KCAL * 1000), F.lit("kj_thousandfold"))
+        .when(near(KJ_PER_KCAL / 1000), F.lit("kcal_thousandfold"))
+        .otherwise(F.lit("inconsistent"))
+    )
+    return checked.withColumn("issue", issue.cast("string")).filter(F.col("issue").isNotNull())
