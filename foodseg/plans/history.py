@@ -269,22 +269,18 @@ def label_churn_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     the counts come from one aggregate.
     """
     labels = _labels(spark, data_dir)
-    with_rows = labels.select("run_id").distinct()
-    runs = (
-        tables.label_runs(spark, data_dir)
-        .filter(F.col("status") == "published")
-        .join(with_rows, "run_id", "left_semi")
-        .select("run_id")
-    )
-    order = Window.orderBy("run_id")
-    runs = runs.select("run_id", F.lag("run_id").over(order).alias("previous_run_id"))
-    runs = bounded_broadcast(runs)
-    ranked = ranked_runs(labels.join(runs.select("run_id"), "run_id", "left_semi"))
+    with_rows = _run_ids(labels)
+    published = tables.label_runs(spark, data_dir).filter(F.col("status") == "published").select("run_id")
+    ordered = sorted({int(r["run_id"]) for r in published.collect()} & with_rows)
+    pairs = list(zip(ordered[1:], ordered[:-1]))
+    # One row per compared run: a table the size of the run log.
+    runs = F.broadcast(spark.createDataFrame(pairs, "run_id BIGINT, previous_run_id BIGINT"))
+    ranked = ranked_runs(labels, ordered)
     now = ranked.join(runs, "run_id").select(
         F.col("run_id").alias("cmp"), "row_num", F.col("prediction").alias("now"), F.lit(True).alias("_n")
     )
-    was = ranked.join(runs.filter(F.col("previous_run_id").isNotNull()), ranked.run_id == runs.previous_run_id).select(
-        runs.run_id.alias("cmp"), "row_num", F.col("prediction").alias("was"), F.lit(True).alias("_o")
+    was = ranked.join(runs.withColumnRenamed("run_id", "cmp"), ranked.run_id == F.col("previous_run_id")).select(
+        "cmp", "row_num", F.col("prediction").alias("was"), F.lit(True).alias("_o")
     )
     j = now.join(was, ["cmp", "row_num"], "full")
     both = F.col("_n").isNotNull() & F.col("_o").isNotNull()
@@ -294,13 +290,16 @@ def label_churn_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("_o").isNull(), 1)).alias("added"),
         F.count(F.when(F.col("_n").isNull(), 1)).alias("removed"),
     )
-    return (
-        runs.filter(F.col("previous_run_id").isNotNull())
-        .join(counts, runs.run_id == counts.cmp)
-        .select("run_id", "previous_run_id", "rows", "changed", "added", "removed")
+    return runs.join(counts, runs.run_id == counts.cmp).select(
+        "run_id", "previous_run_id", "rows", "changed", "added", "removed"
     )
 
 
+def _run_ids(labels: DataFrame) -> set[int]:
+    """Runs that have snapshot rows: one partially aggregated pass over one column."""
+    return {int(r["run_id"]) for r in labels.select("run_id").distinct().collect()}
+
+
 def cluster_sizes_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per cluster of every stored snapshot, with the run's status and each cluster's share."""
     sizes = _labels(spark, data_dir).groupBy("run_id", "prediction").agg(F.count(F.lit(1)).alias("lines"))
@@ -419,10 +418,9 @@ def label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     rc = tables.run_centres(spark, data_dir)
     cmap = bounded_broadcast(canonical_map(rc))
     labels = _labels(spark, data_dir).filter(F.col("line_no").isNotNull())
-    runs = (
-        labels.select("run_id").distinct().join(cmap.select("run_id").distinct(), "run_id")
-    )
-    runs = bounded_broadcast(runs.select("run_id", (F.row_number().over(Window.orderBy("run_id")) - 1).alias("idx")))
+    with_centres = {int(r["run_id"]) for r in rc.select("run_id").distinct().collect()}
+    ordered = sorted(_run_ids(labels) & with_centres)
+    runs = F.broadcast(spark.createDataFrame(list(enumerate(ordered)), "idx INT, run_id BIGINT"))
     lab = labels.join(runs, "run_id").join(
         cmap, (labels.run_id == cmap.run_id) & (labels.prediction == cmap.cluster), "left"
     ).select("line_no", "idx", "canonical")
