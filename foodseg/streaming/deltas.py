@@ -44,30 +44,36 @@ def _winners(versions: DataFrame) -> DataFrame:
 
 
 def stream_delta_upsert(
-    changes: DataFrame, catalog: DataFrame, state_root: str, checkpoint: str
+    changes: DataFrame, catalog: DataFrame, state_root: str, checkpoint: str, compact_every: int = 32
 ) -> DataFrame:
     """Apply change batches to the catalog as they arrive; returns the current catalog.
 
-    After each micro-batch a new version of the catalog state (winning
-    version per code, deletes kept as tombstones) is written: the previous
-    version merged with the batch's messages in one ``groupBy(code)``.  The
-    merge is idempotent and order-free, so a message delivered again later
-    takes effect at most once.
+    The catalog table is log-structured: after each micro-batch the batch's
+    winning version per code is appended to the change log (work and output
+    proportional to the batch, not the catalog), and every ``compact_every``
+    epochs the log is folded into a new base version.  The current catalog
+    is the latest base merged with the log written since, in one
+    ``groupBy(code)``.  Deletes stay in the versions as tombstones, so a later
+    stale upsert cannot revive a code, and because the merge is an
+    idempotent, order-free ``max``, a message delivered again later takes
+    effect at most once.
     """
     spark = catalog.sparkSession
-    state = EpochTable(spark, state_root, VERSION_SCHEMA)
+    log = EpochTable(spark, f"{state_root}/changes", VERSION_SCHEMA)
+    bases = EpochTable(spark, f"{state_root}/base", VERSION_SCHEMA)
+
+    def current(upto: int | None = None) -> DataFrame:
+        base = bases.latest(before=None if upto is None else upto + 1)
+        start, rows = (base if base is not None else (None, _winners(export_versions(catalog))))
+        return _winners(rows.unionByName(log.read(upto=upto, after=start)))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if state.has(epoch):
-            return
-        prev = state.latest(before=epoch)
-        base = prev[1] if prev is not None else _winners(export_versions(catalog))
-        state.write(epoch, _winners(base.unionByName(change_versions(batch))))
+        log.write(epoch, _winners(change_versions(batch)))
+        if (epoch + 1) % compact_every == 0 and not bases.has(epoch):
+            bases.write(epoch, current(upto=epoch))
 
     run_to_end(changes, handle, checkpoint)
-    last = state.latest()
-    current = last[1] if last is not None else _winners(export_versions(catalog))
-    return merge_versions(current).select(*CATALOG_COLUMNS)
+    return merge_versions(current()).select(*CATALOG_COLUMNS)
 
 
 def _distinct_upserts(batch: DataFrame) -> DataFrame:

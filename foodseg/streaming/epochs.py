@@ -47,9 +47,13 @@ class EpochTable:
             return
         df.write.parquet(f"{self.root}/{epoch:012d}-{uuid.uuid4().hex}")
 
-    def read(self, upto: int | None = None) -> DataFrame:
-        """Rows of all complete epochs (up to and including ``upto``)."""
-        paths = [p for e, p in sorted(self._complete().items()) if upto is None or e <= upto]
+    def read(self, upto: int | None = None, after: int | None = None) -> DataFrame:
+        """Rows of all complete epochs in ``(after, upto]`` (either end open when None)."""
+        paths = [
+            p
+            for e, p in sorted(self._complete().items())
+            if (upto is None or e <= upto) and (after is None or e > after)
+        ]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

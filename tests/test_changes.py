@@ -104,16 +104,19 @@ def _stream(spark, folder, per_trigger=1):
     return sd.deltas_stream(spark, folder, DELTA_SCHEMA, per_trigger)
 
 
-def test_stream_upsert_survives_a_restart(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 32])
+def test_stream_upsert_survives_a_restart(spark, tmp_path, compact_every):
     cat, d = _catalog(spark), _deltas(spark)
     feed, state, ckpt = (str(tmp_path / n) for n in ("feed", "state", "ckpt"))
     _stage(spark, d, feed, [1, 2, 3])
-    sd.stream_delta_upsert(_stream(spark, feed), cat, state, ckpt)
+    sd.stream_delta_upsert(_stream(spark, feed), cat, state, ckpt, compact_every)
     _stage(spark, d, feed, [4, 5, 6])
-    final = sd.stream_delta_upsert(_stream(spark, feed), cat, state, ckpt)
+    final = sd.stream_delta_upsert(_stream(spark, feed), cat, state, ckpt, compact_every)
     assert _as_set(final) == _as_set(merge_catalog(cat, d))
-    again = sd.stream_delta_upsert(_stream(spark, feed), cat, state, ckpt)
+    again = sd.stream_delta_upsert(_stream(spark, feed), cat, state, ckpt, compact_every)
     assert _as_set(again) == _as_set(final)
+    if compact_every == 2:
+        assert len([n for n in os.listdir(os.path.join(state, "base")) if not n.startswith(".")]) == 3
 
 
 MODEL = RunModel(
