@@ -142,8 +142,3 @@ def min_sq_dist(cols: Sequence[Column], centres: Sequence[Sequence[float]]) -> C
 
 def to_array(cols: Sequence[Column]) -> Column:
     return F.array(*[c.cast("double") for c in cols])
-
-
-def lexicographic_order(centres: dict[int, Sequence[float]]) -> list[int]:
-    """Cluster ids sorted by their centres, slot 0 first, then slot 1, and so on."""
-    return [cid for cid, _ in sorted(centres.items(), key=lambda kv: (list(kv[1]), kv[0]))]

@@ -49,21 +49,11 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def sf01() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
 def odd_dir() -> str | None:
     """The small copy of the tables with NULLs and repeated rows, beside the scale folders."""
     path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
