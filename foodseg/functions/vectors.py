@@ -106,15 +106,17 @@ def cosine_dist(cols: Sequence[Column], centre: Sequence[float], x_norm: Column)
 
 
 def argmin(dists: Sequence[Column], labels: Sequence[int] | None = None) -> Column:
-    """Label of the smallest distance, ties to the earlier entry; NULL if all are NULL."""
+    """Label of the smallest distance, ties to the earlier entry; NULL if all are NULL.
+
+    ``array_position`` finds the first slot holding the minimum, which gives
+    the tie rule, and the expression stays linear in the number of centres.
+    """
     labels = list(range(len(dists))) if labels is None else list(labels)
     if len(dists) == 1:
         return F.when(dists[0].isNotNull(), F.lit(labels[0]))
-    best = F.least(*dists)
-    out = None
-    for d, lab in zip(dists, labels):
-        out = F.when(d == best, F.lit(lab)) if out is None else out.when(d == best, F.lit(lab))
-    return out
+    arr = F.array(*dists)
+    pos = F.array_position(arr, F.array_min(arr))
+    return F.when(pos > 0, F.element_at(F.array(*[F.lit(lab) for lab in labels]), pos.cast("int")))
 
 
 def nearest_centre(

@@ -305,8 +305,10 @@ def cluster_country_share(spark: SparkSession, data_dir: str, run: int = 5) -> D
     group counts the cluster's lines, so one aggregate gives both.
     """
     lab = _labelled_catalog(spark, data_dir, run, ["countries"])
-    parts = F.transform(F.split(F.coalesce(F.col("countries"), F.lit("")), ","), lambda t: F.lower(_trim(t)))
-    tags = F.array_distinct(F.filter(parts, lambda t: t != ""))
+    # Spaces around every comma and at both ends become a plain comma, so the
+    # split parts come out trimmed; empty parts are then dropped.
+    text = F.lower(F.regexp_replace(F.coalesce(F.col("countries"), F.lit("")), r"\s*,\s*|^\s+|\s+$", ","))
+    tags = F.array_distinct(F.array_remove(F.split(text, ","), ""))
     with_marker = F.concat(tags, F.array(F.lit(None).cast("string")))
     counts = (
         lab.select("cluster", F.explode(with_marker).alias("country"))
