@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -312,8 +314,7 @@ def centre_distance_outliers(spark: SparkSession, data_dir: str, run: int = 4, n
     A distributed top-n: each task keeps its own best ``n`` and only those
     are merged, so no task sees more than ``n`` rows per input partition.
     """
-    model = load_run_model(*_run_tables(spark, data_dir), run)
-    model.measure = "squaredEuclidean"
+    model = dataclasses.replace(load_run_model(*_run_tables(spark, data_dir), run), measure="squaredEuclidean")
     fp = tables.food_products(spark, data_dir)
     rows = label_rows(model, fp, ["line_no", "code"])
     ids = sorted(model.centres)
@@ -324,21 +325,18 @@ def centre_distance_outliers(spark: SparkSession, data_dir: str, run: int = 4, n
         .orderBy(F.col("distance").desc(), F.col("line_no").asc())
         .limit(n)
     )
-    return top.select(
-        F.row_number().over(_rank_window()).cast("int").alias("rank"), "line_no", "code", "prediction", "distance"
-    )
-
-
-def _rank_window():
-    return Window.orderBy(F.col("distance").desc(), F.col("line_no").asc())
+    # The window runs over the n rows kept, not over the catalog.
+    rank = F.row_number().over(Window.orderBy(F.col("distance").desc(), F.col("line_no").asc()))
+    return top.select(rank.cast("int").alias("rank"), "line_no", "code", "prediction", "distance")
 
 
 def labelled_run(spark: SparkSession, data_dir: str, run: int = 5) -> DataFrame:
     """Lines labelled by a run: ``line_no, cluster`` and the six filled raw features.
 
-    Rows with a NULL label or an infinite feature are left out.  Both sides are
-    large, so this is a shuffle join on line_no; the run filter reaches the
-    labels' parquet scan.
+    Rows with a NULL label or an infinite feature are left out.  Both sides
+    grow with the catalog, so this is a sort-merge join on line_no unless AQE
+    measures one side small at run time; the run filter reaches the labels'
+    parquet scan.
     """
     labels = tables.published_labels(spark, data_dir).filter(
         (F.col("run_id") == run) & F.col("prediction").isNotNull() & F.col("line_no").isNotNull()
