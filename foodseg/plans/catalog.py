@@ -112,24 +112,31 @@ WHERE p.run_id = 5
 GROUP BY 1, 2
 """.format(grade=_GRADE)
 
-CLUSTER_COUNTRY_SHARE_SQL = """
+def tag_share_sql(column: str, name: str) -> str:
+    """Reference SQL of the per-cluster share of the tags in a comma-separated column."""
+    return f"""
 WITH lab AS (
-  SELECT p.prediction AS cluster, f.line_no, f.countries
+  SELECT p.prediction AS cluster, f.line_no, f.{column}
   FROM published_labels p JOIN food_products f ON p.line_no = f.line_no
   WHERE p.run_id = 5
 ),
 tot AS (SELECT cluster, count(*) AS n FROM lab GROUP BY cluster),
 tags AS (
   SELECT DISTINCT cluster, line_no,
-         lower(regexp_replace(t, '^\\s+|\\s+$', '', 'g')) AS country
-  FROM lab, unnest(string_split(countries, ',')) u(t)
+         lower(regexp_replace(t, '^\\s+|\\s+$', '', 'g')) AS {name}
+  FROM lab, unnest(string_split({column}, ',')) u(t)
 )
-SELECT tags.cluster, country, count(*)::BIGINT AS lines, count(*) / any_value(tot.n) AS share
+SELECT tags.cluster, {name}, count(*)::BIGINT AS lines, count(*) / any_value(tot.n) AS share
 FROM tags JOIN tot ON tags.cluster IS NOT DISTINCT FROM tot.cluster
-WHERE country <> ''
-GROUP BY tags.cluster, country
+WHERE {name} <> ''
+GROUP BY tags.cluster, {name}
 """
 
+
+CLUSTER_COUNTRY_SHARE_SQL = tag_share_sql("countries", "country")
+
+SEGMENT_CATEGORY_SHARE_SQL = tag_share_sql("categories", "category")
+
 APPROX_DISTINCT_CODES_BY_CREATOR_SQL = """
 SELECT creator, count(*)::BIGINT AS lines, count(DISTINCT code)::DOUBLE AS distinct_codes
 FROM food_products GROUP BY creator
@@ -298,29 +305,43 @@ def cluster_grade_crosstab(spark: SparkSession, data_dir: str, run: int = 5) ->
     return counts.select("cluster", "grade", "lines", share.alias("share"))
 
 
-def cluster_country_share(spark: SparkSession, data_dir: str, run: int = 5) -> DataFrame:
-    """Lines per (cluster, country tag) and their share of the cluster's lines.
+def _tag_share(lab: DataFrame, column: str, name: str) -> DataFrame:
+    """Lines per (cluster, tag) of a comma-separated text column, and their share of the cluster.
 
     Each line contributes its distinct tags plus one NULL marker; the marker
     group counts the cluster's lines, so one aggregate gives both.
     """
-    lab = _labelled_catalog(spark, data_dir, run, ["countries"])
     # Spaces around every comma and at both ends become a plain comma, so the
     # split parts come out trimmed; empty parts are then dropped.
-    text = F.lower(F.regexp_replace(F.coalesce(F.col("countries"), F.lit("")), r"\s*,\s*|^\s+|\s+$", ","))
+    text = F.lower(F.regexp_replace(F.coalesce(F.col(column), F.lit("")), r"\s*,\s*|^\s+|\s+$", ","))
     tags = F.array_distinct(F.array_remove(F.split(text, ","), ""))
     with_marker = F.concat(tags, F.array(F.lit(None).cast("string")))
     counts = (
-        lab.select("cluster", F.explode(with_marker).alias("country"))
-        .groupBy("cluster", "country")
+        lab.select("cluster", F.explode(with_marker).alias(name))
+        .groupBy("cluster", name)
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    total = F.sum(F.when(F.col("country").isNull(), F.col("lines"))).over(Window.partitionBy("cluster"))
-    return counts.select("cluster", "country", "lines", (F.col("lines") / total).alias("share")).filter(
-        F.col("country").isNotNull()
+    total = F.sum(F.when(F.col(name).isNull(), F.col("lines"))).over(Window.partitionBy("cluster"))
+    return counts.select("cluster", name, "lines", (F.col("lines") / total).alias("share")).filter(
+        F.col(name).isNotNull()
     )
 
 
+def cluster_country_share(spark: SparkSession, data_dir: str, run: int = 5) -> DataFrame:
+    """Lines per (cluster, country tag) and their share of the cluster's lines."""
+    return _tag_share(_labelled_catalog(spark, data_dir, run, ["countries"]), "countries", "country")
+
+
+def segment_category_share(spark: SparkSession, data_dir: str, run: int = 5) -> DataFrame:
+    """Lines per (cluster, category tag) and their share of the cluster's lines.
+
+    Categories are the comma-separated tags of the categories column, trimmed
+    and lower-cased, each counted once per line; lines without categories
+    count towards the cluster's total.
+    """
+    return _tag_share(_labelled_catalog(spark, data_dir, run, ["categories"]), "categories", "category")
+
+
 def approx_cluster_medians(spark: SparkSession, data_dir: str, run: int = 5) -> DataFrame:
     """Approximate median of each feature's finite raw values within each cluster of a labelling."""
     lab = _labelled_catalog(spark, data_dir, run, FEATURES).filter(F.col("cluster").isNotNull())

@@ -214,6 +214,56 @@ SELECT (SELECT avg(s) FROM s) AS silhouette, (SELECT count(*) FROM s)::BIGINT AS
 )
 
 
+_PUBLISHED_LABELLED = """
+WITH runs AS (
+  SELECT run_id, distance_measure FROM label_runs
+  WHERE status = 'published' AND run_id IN (SELECT run_id FROM published_labels WHERE line_no IS NOT NULL)
+),
+lab AS (
+  SELECT p.run_id, row_number() OVER () AS rid, p.prediction AS cluster, {filled}
+  FROM published_labels p JOIN food_products f ON p.line_no = f.line_no
+  WHERE p.run_id IN (SELECT run_id FROM runs) AND p.prediction IS NOT NULL AND {finite}
+),
+sd AS (SELECT run_id, {sds} FROM lab GROUP BY run_id),
+z AS (SELECT lab.run_id, rid, cluster, {scaled} FROM lab JOIN sd USING (run_id))
+""".format(
+    filled=", ".join(f"CASE WHEN f.{c} IS NULL OR isnan(f.{c}) THEN 0.0 ELSE f.{c} END AS x{i}" for i, c in enumerate(FEATURES)),
+    finite=" AND ".join(f"coalesce(NOT isinf(f.{c}), true)" for c in FEATURES),
+    sds=", ".join(f"coalesce(stddev_samp(x{i}), 0.0) AS s{i}" for i in range(len(FEATURES))),
+    scaled=", ".join(f"CASE WHEN s{i} = 0 THEN 0.0 ELSE x{i} / s{i} END AS z{i}" for i in range(len(FEATURES))),
+)
+
+RUN_QUALITY_COMPARISON_SQL = (
+    _PUBLISHED_LABELLED
+    + """
+, m AS (SELECT run_id, cluster, count(*) AS n, {means}, {vars} FROM z GROUP BY run_id, cluster),
+d AS (
+  SELECT z.run_id, z.rid, z.cluster AS own, m.cluster, m.n, {dist} AS dist
+  FROM z JOIN m ON z.run_id = m.run_id
+),
+ab AS (
+  SELECT run_id, rid, own,
+         max(CASE WHEN cluster = own THEN (CASE WHEN n > 1 THEN dist * n / (n - 1) ELSE 0.0 END) END) AS a,
+         min(CASE WHEN cluster <> own THEN dist END) AS b,
+         max(CASE WHEN cluster = own THEN n END) AS n_own
+  FROM d GROUP BY run_id, rid, own
+),
+s AS (
+  SELECT run_id, CASE WHEN n_own = 1 OR a = b THEN 0.0 ELSE (b - a) / greatest(a, b) END AS s FROM ab
+),
+cost AS (SELECT run_id, count(*) AS clusters, sum(n * ({vsum})) AS cost FROM m GROUP BY run_id)
+SELECT runs.run_id, runs.distance_measure, count(*)::BIGINT AS lines, cost.clusters::INT AS clusters,
+       avg(s.s) AS silhouette, cost.cost
+FROM s JOIN runs USING (run_id) JOIN cost USING (run_id)
+GROUP BY runs.run_id, runs.distance_measure, cost.clusters, cost.cost
+""".format(
+        means=", ".join(f"avg(z{i}) AS m{i}" for i in range(len(FEATURES))),
+        vars=", ".join(f"var_pop(z{i}) AS v{i}" for i in range(len(FEATURES))),
+        dist=" + ".join(f"(z.z{i} - m.m{i}) ^ 2 + m.v{i}" for i in range(len(FEATURES))),
+        vsum=" + ".join(f"v{i}" for i in range(len(FEATURES))),
+    )
+)
+
 def _scaled_catalog(spark: SparkSession, data_dir: str):
     """Prepared catalog as ``line_no, z0..z5``, written once and kept for iterative passes."""
     p = prepare_catalog(spark, data_dir, FEATURES)
@@ -408,3 +458,61 @@ def kmeans_cost(spark: SparkSession, data_dir: str, run: int = 5) -> DataFrame:
     scaled = sil.rescale(raw, sil.sample_stddevs(raw)) if raw else {}
     rows = [(int(k), m.n, [float(v) for v in m.mean], float(sum(m.m2))) for k, m in sorted(scaled.items())]
     return spark.createDataFrame(rows, T.StructType.fromDDL("cluster INT, size BIGINT, centre ARRAY<DOUBLE>, cost DOUBLE"))
+
+
+def run_quality_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette and within-cluster cost of each published run's own labelling, to compare runs.
+
+    Every published run whose snapshot carries line numbers is scored on the
+    lines it labelled (NULL labels and infinite features left out), with the
+    features scaled by their deviation over those lines and squared Euclidean
+    distance.  One join brings all runs' labels to their lines, one aggregate
+    gives every (run, cluster) moment, and one pass scores all runs.
+    """
+    runs = {
+        int(r["run_id"]): r["distance_measure"]
+        for r in tables.label_runs(spark, data_dir).filter(F.col("status") == "published").collect()
+    }
+    labels = tables.published_labels(spark, data_dir).filter(
+        F.col("run_id").isin(list(runs)) & F.col("prediction").isNotNull() & F.col("line_no").isNotNull()
+    )
+    fp = tables.food_products(spark, data_dir).select("line_no", *FEATURES)
+    check_numeric(fp, FEATURES)
+    xcols = [f"x{i}" for i in range(len(FEATURES))]
+    lab = km.persist(
+        labels.select("run_id", "line_no", F.col("prediction").alias("cluster"))
+        .join(fp, "line_no")
+        .filter(~has_infinite(FEATURES))
+        .select("run_id", "cluster", *[filled(c).alias(x) for c, x in zip(FEATURES, xcols)])
+    )
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, c in enumerate(xcols):
+        aggs += [F.avg(c).alias(f"m{i}"), F.coalesce(F.var_pop(c), F.lit(0.0)).alias(f"v{i}")]
+    limit = sil.MAX_CLUSTERS * max(len(runs), 1)
+    per_cluster = lab.groupBy("run_id", "cluster").agg(*aggs).limit(limit + 1).collect()
+    if len(per_cluster) > limit:
+        raise ValueError(f"more than {sil.MAX_CLUSTERS} labels in a run")
+    moments: dict[int, dict[int, sil.ClusterMoments]] = {}
+    for r in per_cluster:
+        n = int(r["n"])
+        moments.setdefault(int(r["run_id"]), {})[r["cluster"]] = sil.ClusterMoments(
+            r["cluster"], n, [float(r[f"m{i}"]) for i in range(len(xcols))], [float(r[f"v{i}"]) * n for i in range(len(xcols))]
+        )
+    scored, summary = None, []
+    for run_id, raw in sorted(moments.items()):
+        scales = sil.sample_stddevs(raw)
+        scaled = sil.rescale(raw, scales)
+        summary.append((run_id, runs[run_id], len(raw), float(sum(sum(m.m2) for m in scaled.values()))))
+        if len(raw) < 2:
+            continue
+        z = [F.col(c) / F.lit(s) if s else F.lit(0.0) for c, s in zip(xcols, scales)]
+        part = sil.with_silhouette(lab.filter(F.col("run_id") == run_id), z, "cluster", scaled).select("run_id", "s")
+        scored = part if scored is None else scored.unionByName(part)
+    info = spark.createDataFrame(summary, "run_id BIGINT, distance_measure STRING, clusters INT, cost DOUBLE")
+    if scored is None:
+        scores = spark.createDataFrame([], "run_id BIGINT, lines BIGINT, silhouette DOUBLE")
+    else:
+        scores = scored.groupBy("run_id").agg(F.count(F.lit(1)).alias("lines"), F.avg("s").alias("silhouette"))
+    return F.broadcast(info).join(scores, "run_id", "left").select(
+        "run_id", "distance_measure", "lines", "clusters", "silhouette", "cost"
+    )
