@@ -19,7 +19,7 @@ _NON_KEY = [
     "nutriscore_grade", "ingredients_text", *NUTRIENTS,
 ]
 
-# Reference results in DuckDB SQL over the tables registered under their names.
+# Expected results, stated in DuckDB SQL over the tables registered under their names.
 DEDUP_PRODUCTS_LATEST_SQL = """
 SELECT code, arg_max(line_no, (last_modified_t, line_no)) AS line_no, max(last_modified_t) AS last_modified_t,
        count(*)::BIGINT AS versions
@@ -113,7 +113,7 @@ GROUP BY 1, 2
 """.format(grade=_GRADE)
 
 def tag_share_sql(column: str, name: str) -> str:
-    """Reference SQL of the per-cluster share of the tags in a comma-separated column."""
+    """Expected-result SQL of the per-cluster share of the tags in a comma-separated column."""
     return f"""
 WITH lab AS (
   SELECT p.prediction AS cluster, f.line_no, f.{column}

@@ -16,7 +16,7 @@ from foodseg.sources import tables
 
 DEFAULT_AS_OF = dt.datetime(2026, 8, 15, tzinfo=dt.timezone.utc)
 
-# Reference results in DuckDB SQL over the tables registered under their names.
+# Expected results, stated in DuckDB SQL over the tables registered under their names.
 _MERGE = """
 WITH v AS (
   SELECT code, last_modified_t, 0 AS is_change, 0 AS batch_id, 0 AS is_delete, line_no, 'export' AS source, {payload}

@@ -10,7 +10,7 @@ from foodseg.operators.runs import canonical_map, latest_published_run_id
 from foodseg.session import bounded_broadcast
 from foodseg.sources import tables
 
-# Reference results in DuckDB SQL over the tables registered under their names.
+# Expected results, stated in DuckDB SQL over the tables registered under their names.
 _RANKED = """
 WITH ranked AS (
   SELECT run_id, pos, line_no, prediction,

@@ -20,7 +20,7 @@ from foodseg.sources.tables import FEATURES
 
 ZCOLS = [f"z{i}" for i in range(len(FEATURES))]
 
-# Reference results in DuckDB SQL: nearest published centre of each line, and
+# Expected results, stated in DuckDB SQL: nearest published centre of each line, and
 # the per-cluster cost of a published labelling.
 KMEANS_ASSIGN_SQL = """
 WITH run AS (SELECT * FROM label_runs WHERE run_id = 4),
