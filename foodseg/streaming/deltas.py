@@ -13,13 +13,12 @@ deduplication state is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foodseg.functions.vectors import any_of, is_infinite
 from foodseg.operators.deltas import PAYLOAD, change_versions, export_versions, merge_versions
 from foodseg.operators.runs import RunModel
-from foodseg.session import bounded_broadcast
 from foodseg.sources.tables import FEATURES, NUTRIENTS
 from foodseg.streaming.epochs import EpochTable, run_to_end
 
@@ -121,23 +120,26 @@ def stream_segment_counts(
         if counts.has(epoch) and state.has(epoch):
             return
         prev = state.latest(before=epoch)
-        prev_max = prev[1].first()["max_event"] if prev is not None else None
+        seen = prev[1].first()["max_event"] if prev is not None else None
         msgs = _distinct_upserts(batch)
-        per_batch = msgs.groupBy("batch_id").agg(F.max("last_modified_t").alias("bmax"))
-        earlier = F.max("bmax").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
-        start = F.lit(prev_max).cast("bigint")
-        thresholds = bounded_broadcast(
-            per_batch.select("batch_id", F.greatest(earlier, start).alias("seen_max"))
+        # One row per batch in this micro-batch: the largest edit time of
+        # each, in batch order, gives every batch its lateness threshold.
+        per_batch = sorted(
+            (r["batch_id"], r["bmax"])
+            for r in msgs.groupBy("batch_id").agg(F.max("last_modified_t").alias("bmax")).collect()
         )
-        kept = msgs.join(thresholds, "batch_id").filter(
-            F.col("seen_max").isNull() | (F.col("last_modified_t") >= F.col("seen_max") - F.lit(lateness))
+        thresholds = []
+        for batch_id, bmax in per_batch:
+            thresholds.append((batch_id, None if seen is None else seen - lateness))
+            seen = bmax if seen is None else max(seen, bmax)
+        limits = F.broadcast(spark.createDataFrame(thresholds, "batch_id INT, min_event BIGINT"))
+        kept = msgs.join(limits, "batch_id").filter(
+            F.col("min_event").isNull() | (F.col("last_modified_t") >= F.col("min_event"))
         )
         labelled = label_messages(model, kept)
         day = F.date_from_unix_date(F.floor(F.col("last_modified_t") / SECONDS_PER_DAY).cast("int"))
         counts.write(epoch, labelled.groupBy(day.alias("day"), "prediction").agg(F.count(F.lit(1)).alias("changes")))
-        new_max = msgs.agg(F.max("last_modified_t").alias("m")).first()["m"]
-        seen = [v for v in (prev_max, new_max) if v is not None]
-        state.write(epoch, spark.createDataFrame([(max(seen) if seen else None,)], MAX_SCHEMA))
+        state.write(epoch, spark.createDataFrame([(seen,)], MAX_SCHEMA))
 
     run_to_end(changes, handle, checkpoint)
     return counts.read().groupBy("day", "prediction").agg(F.sum("changes").cast("bigint").alias("changes"))
