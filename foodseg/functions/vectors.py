@@ -102,7 +102,9 @@ def cosine_dist(cols: Sequence[Column], centre: Sequence[float], x_norm: Column)
     c_norm = sum(float(v) * float(v) for v in centre) ** 0.5
     if c_norm == 0.0:
         return F.lit(None).cast("double")
-    return F.when(x_norm > 0, F.lit(1.0) - dot(cols, centre) / (x_norm * F.lit(c_norm)))
+    # try_divide gives NULL for a zero vector without a conditional around
+    # the distance, so the shared parts stay common subexpressions.
+    return F.lit(1.0) - F.try_divide(dot(cols, centre), x_norm * F.lit(c_norm))
 
 
 def argmin(dists: Sequence[Column], labels: Sequence[int] | None = None) -> Column:
@@ -110,13 +112,15 @@ def argmin(dists: Sequence[Column], labels: Sequence[int] | None = None) -> Colu
 
     ``array_position`` finds the first slot holding the minimum, which gives
     the tie rule, and the expression stays linear in the number of centres.
+    The minimum also guards the result: it is evaluated for every row, so the
+    distances stay shared subexpressions instead of being recomputed inside
+    a conditional branch.
     """
     labels = list(range(len(dists))) if labels is None else list(labels)
-    if len(dists) == 1:
-        return F.when(dists[0].isNotNull(), F.lit(labels[0]))
     arr = F.array(*dists)
-    pos = F.array_position(arr, F.array_min(arr))
-    return F.when(pos > 0, F.element_at(F.array(*[F.lit(lab) for lab in labels]), pos.cast("int")))
+    best = F.array_min(arr)
+    pos = F.array_position(arr, best)
+    return F.when(best.isNotNull(), F.element_at(F.array(*[F.lit(lab) for lab in labels]), pos.cast("int")))
 
 
 def nearest_centre(
@@ -128,14 +132,14 @@ def nearest_centre(
     """Label of the nearest centre, ties to the lower label.
 
     ``measure`` is ``euclidean``/``squaredEuclidean`` or ``cosine``; under
-    cosine a zero vector gets NULL.
+    cosine a zero vector gets NULL, and a NULL feature gives NULL under both.
     """
     if measure == "cosine":
         x_norm = norm(cols)
         dists = [cosine_dist(cols, c, x_norm) for c in centres]
     else:
         dists = [sq_dist(cols, c) for c in centres]
-    return F.when(all_of([c.isNotNull() for c in cols]), argmin(dists, labels)).cast("int")
+    return argmin(dists, labels).cast("int")
 
 
 def min_sq_dist(cols: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:

@@ -189,5 +189,7 @@ def test_nearest_centre_ties_go_to_lower_label(spark):
     got = df.select(nearest_centre([F.col("x")], [[0.0], [1.0]]).alias("p")).collect()
     assert [r.p for r in got] == [0, 0, 1]
     zero = spark.createDataFrame([(0.0, 0.0)], "a DOUBLE, b DOUBLE")
-    cos = zero.select(nearest_centre([F.col("a"), F.col("b")], [[1.0, 0.0]], measure="cosine").alias("p")).first().p
-    assert cos is None
+    cos = zero.select(nearest_centre([F.col("a"), F.col("b")], [[1.0, 0.0], [0.0, 1.0]], measure="cosine").alias("p"))
+    assert cos.first().p is None
+    missing = spark.createDataFrame([(None, 1.0)], "a DOUBLE, b DOUBLE")
+    assert missing.select(nearest_centre([F.col("a"), F.col("b")], [[0.0, 0.0], [1.0, 1.0]]).alias("p")).first().p is None
