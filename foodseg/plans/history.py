@@ -351,8 +351,8 @@ def run_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_cluster_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's labels renumbered by the lexicographic order of its centres."""
     cmap = bounded_broadcast(canonical_map(tables.run_centres(spark, data_dir)))
-    runs_with_centres = cmap.select("run_id").distinct()
-    labels = _labels(spark, data_dir).join(F.broadcast(runs_with_centres), "run_id", "left_semi")
+    runs_with_centres = bounded_broadcast(cmap.select("run_id").distinct())
+    labels = _labels(spark, data_dir).join(runs_with_centres, "run_id", "left_semi")
     j = labels.join(cmap, (labels.run_id == cmap.run_id) & (labels.prediction == cmap.cluster), "left")
     return j.select(labels.run_id, "pos", "prediction", "canonical")
 
