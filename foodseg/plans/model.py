@@ -290,7 +290,8 @@ def _silhouette_value(z: DataFrame, res: km.KMeansResult) -> float:
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Three stable k-means centres of the prepared catalog, numbered in lexicographic order."""
-    _, res = _fit_catalog(spark, data_dir, k, seed)
+    z, res = _fit_catalog(spark, data_dir, k, seed)
+    z.unpersist()
     schema = "cluster INT, centre ARRAY<DOUBLE>, size BIGINT"
     return spark.createDataFrame(_centre_rows(res), schema)
 
@@ -299,6 +300,7 @@ def segment_summary(spark: SparkSession, data_dir: str, k: int = 3, seed: int =
     """One row per segment: size, centre in scaled units and the overall silhouette."""
     z, res = _fit_catalog(spark, data_dir, k, seed)
     score = _silhouette_value(z, res)
+    z.unpersist()
     rows = [(i, n, [float(v) for v in res.moments[i].mean], score) for i, _, n in _centre_rows(res)]
     schema = "cluster INT, size BIGINT, centre ARRAY<DOUBLE>, silhouette DOUBLE"
     return spark.createDataFrame(rows, schema)
@@ -308,6 +310,8 @@ def cluster_and_score(spark: SparkSession, data_dir: str, k: int = 3, seed: int
     """Every prepared line with its k-means label and the labelling's mean silhouette."""
     z, res = _fit_catalog(spark, data_dir, k, seed)
     score = _silhouette_value(z, res)
+    # The labels are returned lazily over the written vectors, not the cache.
+    z.unpersist()
     label = km.assign([F.col(c) for c in ZCOLS], res.centres)
     return z.select("line_no", label.alias("prediction"), F.lit(score).alias("silhouette"))
 
@@ -321,6 +325,7 @@ def kmeans_k_search(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: i
         found = sum(1 for n in res.sizes() if n > 0)
         score = _silhouette_value(z, res) if found > 1 else None
         rows.append((k, found, score, float(sum(res.cost()))))
+    z.unpersist()
     schema = "k INT, clusters INT, silhouette DOUBLE, cost DOUBLE"
     return spark.createDataFrame(rows, schema)
 
@@ -354,6 +359,7 @@ def kmeans_warm_start_refit(spark: SparkSession, data_dir: str, run: int = 4) ->
         )
     )
     centres, sizes, iterations = km.warm_start(z, zc, model.centres)
+    z.unpersist()
     rows = [(cid, [float(v) for v in centres[cid]], int(sizes[cid]), iterations) for cid in sorted(centres)]
     return spark.createDataFrame(rows, "cluster INT, centre ARRAY<DOUBLE>, size BIGINT, iterations INT")
 

@@ -58,6 +58,7 @@ def run_segmentation(
         record.silhouette = score
         rows = labelled.select(F.col("line_no").alias("pos"), "line_no", "prediction")
         published = store.publish(record, rows)
+        z.unpersist()
     except Exception:
         store.log(RunRecord(**{**record.__dict__, "status": "failed"}))
         raise
