@@ -408,7 +408,7 @@ def labelled_run(spark: SparkSession, data_dir: str, run: int = 5) -> DataFrame:
 def _run_silhouette_rows(spark: SparkSession, data_dir: str, run: int, measure: str):
     """Per-line a, b, s of a published labelling, plus the count of zero vectors under cosine."""
     # Written once: the moments pass and the scoring pass read the same rows.
-    lab = materialize(labelled_run(spark, data_dir, run), "labelled_run", spread=True)
+    lab = materialize(labelled_run(spark, data_dir, run), "labelled_run")
     xcols = [f"x{i}" for i in range(len(FEATURES))]
     raw = sil.grouped_moments(lab, "cluster", xcols)
     if not raw:
@@ -492,7 +492,6 @@ def run_quality_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(~has_infinite(FEATURES))
         .select("run_id", "cluster", *[filled(c).alias(x) for c, x in zip(FEATURES, xcols)]),
         "labelled_runs",
-        spread=True,
     )
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(xcols):
