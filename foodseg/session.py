@@ -30,6 +30,14 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure the SparkContext checkpoints into :func:`work_root`; returns that folder."""
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/foodseg/{name}/{uuid.uuid4().hex}"
