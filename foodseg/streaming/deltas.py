@@ -42,6 +42,32 @@ def _winners(versions: DataFrame) -> DataFrame:
     return versions.groupBy("code").agg(F.max("v").alias("v"))
 
 
+def _catalog_versions(catalog: DataFrame, state_root: str, upto: int | None = None) -> DataFrame:
+    """Winning version per code: the latest base (or the export) merged with the change log since."""
+    spark = catalog.sparkSession
+    log = EpochTable(spark, f"{state_root}/changes", VERSION_SCHEMA)
+    bases = EpochTable(spark, f"{state_root}/base", VERSION_SCHEMA)
+    base = bases.latest(before=None if upto is None else upto + 1)
+    start, rows = base if base is not None else (None, _winners(export_versions(catalog)))
+    return _winners(rows.unionByName(log.read(upto=upto, after=start)))
+
+
+def read_streamed_catalog(catalog: DataFrame, state_root: str) -> DataFrame:
+    """The current catalog kept by :func:`stream_delta_upsert` under ``state_root``.
+
+    ``catalog`` is the export the stream started from; it is read only until
+    the first compaction has folded it into a base version.
+    """
+    return merge_versions(_catalog_versions(catalog, state_root)).select(*CATALOG_COLUMNS)
+
+
+def compact_streamed_catalog(catalog: DataFrame, state_root: str, epoch: int) -> None:
+    """Fold the change log up to ``epoch`` into a new base version (once per epoch)."""
+    bases = EpochTable(catalog.sparkSession, f"{state_root}/base", VERSION_SCHEMA)
+    if not bases.has(epoch):
+        bases.write(epoch, _catalog_versions(catalog, state_root, upto=epoch))
+
+
 def stream_delta_upsert(
     changes: DataFrame, catalog: DataFrame, state_root: str, checkpoint: str, compact_every: int = 32
 ) -> DataFrame:
@@ -51,28 +77,22 @@ def stream_delta_upsert(
     winning version per code is appended to the change log (work and output
     proportional to the batch, not the catalog), and every ``compact_every``
     epochs the log is folded into a new base version.  The current catalog
-    is the latest base merged with the log written since, in one
-    ``groupBy(code)``.  Deletes stay in the versions as tombstones, so a later
-    stale upsert cannot revive a code, and because the merge is an
-    idempotent, order-free ``max``, a message delivered again later takes
-    effect at most once.
+    (:func:`read_streamed_catalog`) is the latest base merged with the log
+    written since, in one ``groupBy(code)``.  Deletes stay in the versions as
+    tombstones, so a later stale upsert cannot revive a code, and because the
+    merge is an idempotent, order-free ``max``, a message delivered again
+    later takes effect at most once.
     """
     spark = catalog.sparkSession
     log = EpochTable(spark, f"{state_root}/changes", VERSION_SCHEMA)
-    bases = EpochTable(spark, f"{state_root}/base", VERSION_SCHEMA)
-
-    def current(upto: int | None = None) -> DataFrame:
-        base = bases.latest(before=None if upto is None else upto + 1)
-        start, rows = (base if base is not None else (None, _winners(export_versions(catalog))))
-        return _winners(rows.unionByName(log.read(upto=upto, after=start)))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         log.write(epoch, _winners(change_versions(batch)))
-        if (epoch + 1) % compact_every == 0 and not bases.has(epoch):
-            bases.write(epoch, current(upto=epoch))
+        if (epoch + 1) % compact_every == 0:
+            compact_streamed_catalog(catalog, state_root, epoch)
 
     run_to_end(changes, handle, checkpoint)
-    return merge_versions(current()).select(*CATALOG_COLUMNS)
+    return read_streamed_catalog(catalog, state_root)
 
 
 def _distinct_upserts(batch: DataFrame) -> DataFrame:
