@@ -29,6 +29,8 @@ def _vals(x):
 
 
 def _catalog(spark):
+    # Made-up export lines for these tests: edits of one code, a code with a
+    # trailing space, and an export line dated after the change batches.
     rows = [
         (0, "20000001", T0 - 100, "old a", *_vals(10.0)),
         (1, "20000001", T0 - 50, "newer a", *_vals(11.0)),
@@ -45,6 +47,8 @@ def _ts(batch):
 
 
 def _deltas(spark):
+    # Made-up change messages for these tests: a repeat, late and stale edits,
+    # deletes, an infinite value and a malformed barcode.
     def msg(batch, op, code, lmt, name, x):
         vals = _vals(x) if op == "upsert" else [None] * len(NUTRIENTS)
         return (batch, _ts(batch), op, code, lmt, "ed", name if op == "upsert" else None, *vals)
