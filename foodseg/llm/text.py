@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ import pyarrow.compute as pc
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# Everything but letters, digits and bytes of characters beyond ASCII.
+NOT_ALPHANUMERIC = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -42,17 +46,6 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def joined_words(data: np.ndarray, space: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts in ``data`` (``space`` marks the bytes between words), and the first
-    word of each text (plus the number of words)."""
-    first = ~space
-    after = first[:-1].copy()
-    after[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
-    first[1:] &= ~after
-    starts = np.flatnonzero(first)
-    return starts, np.searchsorted(starts, offsets)
-
-
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``values[s:s+n]`` of every start and length, end to end."""
     ends = np.cumsum(lengths)
@@ -72,3 +65,47 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         len(offsets) - 1,
         [None, pa.py_buffer(np.ascontiguousarray(offsets, dtype=np.int64)), pa.py_buffer(np.ascontiguousarray(data))],
     ).cast(pa.binary())
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread every input bit over all 64 bits (one-to-one)."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(32))
+
+
+BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
+_BASE = 0x5851F42D4C957F2D
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, dtype=np.uint64))
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range, the same wherever the range stands."""
+    size = 1 << max(10, int(len(data)).bit_length())
+    summed = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(BYTE_CODES[data] * _powers(_BASE, size)[: len(data)], out=summed[1:])
+    inverse = _powers(pow(_BASE, -1, 1 << 64), size)
+    return mixed((summed[ends] - summed[starts]) * inverse[starts])
+
+
+def words(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the first word of each text (plus the number of words).
+
+    ``between`` says for each of the 256 byte values whether it separates words.
+    """
+    space = np.ones(len(data) + 1, dtype=bool)
+    space[:-1] = between[data]
+    first = ~space[:-1]
+    first[1:] &= space[:-2]
+    last = ~space[:-1] & space[1:]
+    inside = offsets[(offsets > 0) & (offsets < len(data))]  # a text's end also ends its last word
+    first[inside] = ~space[inside]
+    last[inside - 1] = ~space[inside - 1]
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
