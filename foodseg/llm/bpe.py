@@ -40,9 +40,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests(encode_and_decode(read_table(spark, data_dir, "documents")))
 
 
-def digests(encoded: DataFrame) -> DataFrame:
+def digests(encoded: DataFrame, *more: str) -> DataFrame:
+    """Number of ids and digests of :func:`encode_and_decode`, with the columns ``more``."""
     return encoded.select(
         "doc_id",
+        *more,
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foodseg.llm.text import LOWER, NOT_ALPHANUMERIC, mixed, range_hashes, slices, text_bytes, words
@@ -173,9 +173,15 @@ def _lengths(place: np.ndarray, test: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def contaminated(min_share: float = 0.05):
-    """Whether matches cover at least ``min_share`` of a document's words."""
-    return (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(min_share) * F.col("n_words"))
+def contaminated() -> Column:
+    """Whether matches cover a twentieth of a document's words or more."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without the contaminated documents; all columns as they were."""
+    dropped = find_passages(docs, items).where(contaminated()).select(F.col("doc_id").alias("_dropped"))
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +194,6 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_hit",
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        contaminated().alias("contaminated"),
         "longest",
     )

@@ -119,11 +119,11 @@ def learn(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> np.nd
     return fit(text, flat, np.array(found["toxic"].to_pylist(), dtype=bool), float(share))
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``docs`` plus ``score``, from 0 to 1 and higher for toxic text, read from the whole text.
+def toxic_score(docs: DataFrame, weights: np.ndarray) -> Column:
+    """A score from 0 to 1 of the whole ``text`` of each row, higher for toxic text.
 
-    Null and empty texts get the score of a text without any telling word;
-    repeated rows get equal scores; a ``score`` column of ``docs`` is replaced.
+    Null and empty texts get the score of a text without any telling word, and
+    repeated rows get equal scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
@@ -135,13 +135,17 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             out.append(1 / (1 + np.exp(-np.clip(f, -700, 700))))
         return pa.array(np.concatenate(out))
 
-    return docs.withColumn("score", F.arrow_udf(scores, "double")("text"))
+    return F.arrow_udf(scores, "double")("text")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows that score 0.5 or more; all columns as they were."""
+    return docs.where(toxic_score(docs, learn(docs, labels)) < 0.5)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and whether it is one that was never learned from."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     weights = learn(docs, read_table(spark, data_dir, "labels"))
-    return score(docs, weights).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
-    )
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxic_score(docs, weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
