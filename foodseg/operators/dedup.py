@@ -38,3 +38,13 @@ def copy_groups(df: DataFrame, ignore: list[str], aggs: list[Column]) -> DataFra
     """
     keys = [c for c in df.columns if c not in ignore]
     return df.groupBy(*keys).agg(*aggs)
+
+
+def row_digest(columns: list[str], df: DataFrame) -> Column:
+    """A short SHA-256 stand-in for the given columns: equal exactly if all values are.
+
+    NULL differs from empty text, all NaNs are alike, and so are 0.0 and -0.0.
+    """
+    floats = {f.name for f in df.schema if f.dataType.typeName() in ("double", "float")}
+    values = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if c in floats else F.col(c) for c in columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from foodseg.functions.vectors import all_of, any_of, finite_or_null, is_finite, is_infinite, is_missing
 from foodseg.operators import quality
-from foodseg.operators.dedup import copy_groups, latest_by
+from foodseg.operators.dedup import copy_groups, latest_by, row_digest
 from foodseg.operators.features import check_numeric, feature_set_columns
 from foodseg.operators.runs import latest_published_run_id
-from foodseg.session import new_work_dir
+from foodseg.session import new_work_dir, replace_table
 from foodseg.sources import tables
 from foodseg.sources.tables import FEATURES, NUTRIENTS
 
@@ -193,7 +193,7 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Barcodes on several lines, with how many distinct versions (groups of copies) they have."""
     fp = _fp(spark, data_dir)
     groups = copy_groups(
-        fp,
+        fp.select("code", "line_no", row_digest([c for c in fp.columns if c != "line_no"], fp).alias("row")),
         ["line_no"],
         [F.count(F.lit(1)).alias("n"), F.min("line_no").alias("lo"), F.max("line_no").alias("hi")],
     )
@@ -206,11 +206,11 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_code.filter(F.col("lines") >= 2)
 
 
-def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines exported twice reduced to their first copy; the deduplicated export is written as a table."""
+def drop_repeated_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Lines exported twice reduced to their first copy; ``target`` gets the deduplicated export as a table."""
     fp = _fp(spark, data_dir)
     groups = copy_groups(fp, ["line_no"], [F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("copies")])
-    path = new_work_dir(spark, "deduplicated_export")
+    path = target or new_work_dir(spark, "deduplicated_export")
     groups.select(*fp.columns, "copies").write.parquet(path)
     return spark.read.parquet(path).select("line_no", "code", "last_modified_t", "copies")
 
@@ -223,20 +223,23 @@ def feature_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validation_counts(fp.select(*cols), cols, FEATURES)
 
 
-def quarantine_invalid_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_invalid_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Lines unfit for segmentation, with their reason; accepted and quarantined lines are written apart.
 
-    One scan writes both tables: the output is partitioned by outcome, and
-    each outcome folder is a table of its own.
+    One scan writes both tables under ``target``, partitioned by ``outcome``
+    (``accepted`` or ``quarantined``).
     """
     fp = _fp(spark, data_dir)
     reason = F.when(any_of([is_infinite(c) for c in FEATURES]), F.lit("infinite_feature")).when(
         all_of([is_missing(c) for c in FEATURES]), F.lit("no_features")
     )
-    path = new_work_dir(spark, "catalog_screening")
+    path = target or new_work_dir(spark, "catalog_screening")
     outcome = F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    fp.select("*", reason.alias("reason"), outcome.alias("outcome")).write.partitionBy("outcome").parquet(path)
-    return spark.read.parquet(f"{path}/outcome=quarantined").select("line_no", "code", "reason")
+    screened = fp.select("*", reason.alias("reason"), outcome.alias("outcome"))
+    screened.write.partitionBy("outcome").parquet(path)
+    # With the schema given, a catalog without invalid lines reads as an empty table.
+    found = spark.read.schema(screened.schema).parquet(path).where("outcome = 'quarantined'")
+    return found.select("line_no", "code", "reason")
 
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,22 +311,18 @@ def cluster_grade_crosstab(spark: SparkSession, data_dir: str, run: int = 5) ->
 def _tag_share(lab: DataFrame, column: str, name: str) -> DataFrame:
     """Lines per (cluster, tag) of a comma-separated text column, and their share of the cluster.
 
-    Each line contributes its distinct tags plus one NULL marker; the marker
-    group counts the cluster's lines, so one aggregate gives both.
+    The lines of each cluster are counted apart, one small row per cluster.
     """
     # Spaces around every comma and at both ends become a plain comma, so the
     # split parts come out trimmed; empty parts are then dropped.
     text = F.lower(F.regexp_replace(F.coalesce(F.col(column), F.lit("")), r"\s*,\s*|^\s+|\s+$", ","))
     tags = F.array_distinct(F.array_remove(F.split(text, ","), ""))
-    with_marker = F.concat(tags, F.array(F.lit(None).cast("string")))
     counts = (
-        lab.select("cluster", F.explode(with_marker).alias(name))
-        .groupBy("cluster", name)
-        .agg(F.count(F.lit(1)).alias("lines"))
+        lab.select("cluster", F.explode(tags).alias(name)).groupBy("cluster", name).agg(F.count(F.lit(1)).alias("lines"))
     )
-    total = F.sum(F.when(F.col(name).isNull(), F.col("lines"))).over(Window.partitionBy("cluster"))
-    return counts.select("cluster", name, "lines", (F.col("lines") / total).alias("share")).filter(
-        F.col(name).isNotNull()
+    totals = lab.groupBy(F.col("cluster").alias("_cluster")).agg(F.count(F.lit(1)).alias("_total"))
+    return counts.join(F.broadcast(totals), F.col("cluster").eqNullSafe(F.col("_cluster"))).select(
+        "cluster", name, "lines", (F.col("lines") / F.col("_total")).alias("share")
     )
 
 
@@ -369,9 +368,10 @@ def publish_segment_lookup(spark: SparkSession, data_dir: str, target: str | Non
         ["last_modified_t", "line_no"],
         ["prediction", "product_name"],
     ).select("code", "line_no", "prediction", "product_name")
-    path = target or new_work_dir(spark, "segment_lookup")
-    lookup.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if target is None:
+        target = new_work_dir(spark, "segment_lookup")
+    replace_table(lookup, target)
+    return spark.read.parquet(target)
 
 
 def energy_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:

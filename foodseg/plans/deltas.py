@@ -11,7 +11,7 @@ from foodseg.functions.vectors import INF
 from foodseg.operators.deltas import PAYLOAD, merge_catalog
 from foodseg.operators.runs import latest_published_run_id, load_run_model
 from foodseg.plans.model import nearest_centre_sql
-from foodseg.session import new_work_dir
+from foodseg.session import materialize, new_work_dir
 from foodseg.sources import tables
 
 DEFAULT_AS_OF = dt.datetime(2026, 8, 15, tzinfo=dt.timezone.utc)
@@ -114,9 +114,10 @@ def rescore_changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     run = latest_published_run_id(runs)
     model = load_run_model(runs, tables.run_centres(spark, data_dir), tables.feature_sets(spark, data_dir), run)
     deltas = tables.product_deltas(spark, data_dir)
-    merged = merge_catalog(tables.food_products(spark, data_dir), deltas)
-    touched = deltas.filter(F.col("op") == "upsert").select("code").distinct()
-    rows = merged.join(touched, "code", "left_semi")
+    # Only versions of touched codes enter the merge; the rest of the catalog isn't shuffled for it.
+    touched = materialize(deltas.filter(F.col("op") == "upsert").select("code").distinct(), "touched_codes")
+    catalog = tables.food_products(spark, data_dir).join(touched, "code", "left_semi")
+    rows = merge_catalog(catalog, deltas.join(touched, "code", "left_semi"))
     infinite = F.lit(False)
     for c in model.features:
         infinite = infinite | F.coalesce(F.abs(F.col(c)) == F.lit(INF), F.lit(False))

@@ -267,7 +267,7 @@ GROUP BY runs.run_id, runs.distance_measure, cost.clusters, cost.cost
 def _scaled_catalog(spark: SparkSession, data_dir: str):
     """Prepared catalog as ``line_no, z0..z5``, written once and kept for iterative passes."""
     p = prepare_catalog(spark, data_dir, FEATURES)
-    z = km.persist(materialize(p.scaled_frame("z"), "scaled_catalog", spread=True))
+    z = km.persist(materialize(p.scaled_frame("z"), "scaled_catalog"))
     return p, z
 
 
@@ -353,9 +353,8 @@ def kmeans_warm_start_refit(spark: SparkSession, data_dir: str, run: int = 4) ->
     zc = [f"z{i}" for i in range(len(model.features))]
     z = km.persist(
         materialize(
-            fp.filter(~model.has_infinite()).select(*[c.alias(n) for c, n in zip(model.vector(), zc)]),
+            fp.filter(~model.has_infinite()).select("line_no", *[c.alias(n) for c, n in zip(model.vector(), zc)]),
             "warm_start_vectors",
-            spread=True,
         )
     )
     centres, sizes, iterations = km.warm_start(z, zc, model.centres)
@@ -415,12 +414,12 @@ def _run_silhouette_rows(spark: SparkSession, data_dir: str, run: int, measure:
         raise ValueError("silhouette needs at least two clusters")
     scales = sil.sample_stddevs(raw)
     z = [F.col(c) / F.lit(s) if s else F.lit(0.0) for c, s in zip(xcols, scales)]
-    zero_vectors = None
+    zero_vectors = 0
     if measure == "cosine":
         nz = norm(z)
-        zero_vectors = lab.filter(~(nz > 0))
         lab = lab.filter(nz > 0)
         moments = sil.unit_means(lab, "cluster", z)
+        zero_vectors = sum(m.n for m in raw.values()) - sum(m.n for m in moments.values())
     else:
         moments = sil.rescale(raw, scales)
     scored = sil.with_silhouette(lab, z, "cluster", moments, measure)
@@ -436,8 +435,7 @@ def silhouette(spark: SparkSession, data_dir: str, run: int = 5) -> DataFrame:
 
 def silhouette_cosine(spark: SparkSession, data_dir: str, run: int = 5) -> DataFrame:
     """Mean cosine silhouette of a published labelling; zero vectors left out and counted."""
-    rows, zeros = _run_silhouette_rows(spark, data_dir, run, "cosine")
-    n_zero = zeros.count()
+    rows, n_zero = _run_silhouette_rows(spark, data_dir, run, "cosine")
     return rows.agg(
         F.avg("s").alias("silhouette"),
         F.count(F.lit(1)).alias("lines"),
@@ -496,31 +494,27 @@ def run_quality_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(xcols):
         aggs += [F.avg(c).alias(f"m{i}"), F.coalesce(F.var_pop(c), F.lit(0.0)).alias(f"v{i}")]
-    limit = sil.MAX_CLUSTERS * max(len(runs), 1)
-    per_cluster = lab.groupBy("run_id", "cluster").agg(*aggs).limit(limit + 1).collect()
-    if len(per_cluster) > limit:
-        raise ValueError(f"more than {sil.MAX_CLUSTERS} labels in a run")
+    per_cluster = lab.groupBy("run_id", "cluster").agg(*aggs).collect()  # one small row per run and label
     moments: dict[int, dict[int, sil.ClusterMoments]] = {}
     for r in per_cluster:
         n = int(r["n"])
         moments.setdefault(int(r["run_id"]), {})[r["cluster"]] = sil.ClusterMoments(
             r["cluster"], n, [float(r[f"m{i}"]) for i in range(len(xcols))], [float(r[f"v{i}"]) * n for i in range(len(xcols))]
         )
-    scored, summary = None, []
+    summary, clusters = [], []
     for run_id, raw in sorted(moments.items()):
         scales = sil.sample_stddevs(raw)
         scaled = sil.rescale(raw, scales)
         summary.append((run_id, runs[run_id], len(raw), float(sum(sum(m.m2) for m in scaled.values()))))
-        if len(raw) < 2:
-            continue
-        z = [F.col(c) / F.lit(s) if s else F.lit(0.0) for c, s in zip(xcols, scales)]
-        part = sil.with_silhouette(lab.filter(F.col("run_id") == run_id), z, "cluster", scaled).select("run_id", "s")
-        scored = part if scored is None else scored.unionByName(part)
+        if len(raw) > 1:
+            clusters.append((run_id, [1.0 / s if s else 0.0 for s in scales], sil.figures(scaled)))
     info = spark.createDataFrame(summary, "run_id BIGINT, distance_measure STRING, clusters INT, cost DOUBLE")
-    if scored is None:
-        scores = spark.createDataFrame([], "run_id BIGINT, lines BIGINT, silhouette DOUBLE")
-    else:
-        scores = scored.groupBy("run_id").agg(F.count(F.lit(1)).alias("lines"), F.avg("s").alias("silhouette"))
+    figures = spark.createDataFrame(clusters, f"run_id BIGINT, inverse ARRAY<DOUBLE>, figures ARRAY<{sil.CLUSTER}>")
+    point = F.zip_with(F.array(*xcols), "inverse", lambda x, i: x * i)
+    scored = sil.silhouette_columns(
+        lab.join(F.broadcast(figures), "run_id"), point, "cluster", F.col("figures"), "squaredEuclidean"
+    )
+    scores = scored.groupBy("run_id").agg(F.count(F.lit(1)).alias("lines"), F.avg("s").alias("silhouette"))
     return F.broadcast(info).join(scores, "run_id", "left").select(
         "run_id", "distance_measure", "lines", "clusters", "silhouette", "cost"
     )

@@ -44,7 +44,7 @@ def run_segmentation(
         p = prepare(catalog, features, ["line_no"])
         p.left_out.write.parquet(f"{store.root}/quarantine/{run_id}")
         zcols = [f"z{i}" for i in range(len(features))]
-        z = km.persist(materialize(p.scaled_frame("z"), "segmentation_vectors", spread=True))
+        z = km.persist(materialize(p.scaled_frame("z"), "segmentation_vectors"))
         res = km.fit(z, zcols, k=k, seed=seed)
         cols = [F.col(c) for c in zcols]
         labelled = z.select("line_no", *zcols, km.assign(cols, res.centres).alias("prediction"))
@@ -56,6 +56,7 @@ def run_segmentation(
         log.info("run %s: silhouette %s over %s lines", run_id, score, sum(m.n for m in moments.values()))
         record.scales = list(p.scaler.stddevs)
         record.silhouette = score
+        record.centres = [[float(v) for v in c] for c in res.centres]
         rows = labelled.select(F.col("line_no").alias("pos"), "line_no", "prediction")
         published = store.publish(record, rows)
         z.unpersist()

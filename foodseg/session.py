@@ -18,13 +18,18 @@ def work_root(spark: SparkSession) -> str:
     It is the folder named by ``spark.checkpoint.dir``.  When the session has
     none, a folder under the session's warehouse directory is used and also
     registered as the checkpoint folder, so that it is shared storage whenever
-    the warehouse is.
+    the warehouse is.  A warehouse on local disks is no shared storage, so on a
+    cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        local = spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
+        scheme, found, _ = warehouse.partition(":")
+        if not local and (scheme == "file" or not found):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = warehouse.rstrip("/") + "/_foodseg_work"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -43,22 +48,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/foodseg/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str, spread: bool = False) -> DataFrame:
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as parquet under a fresh work folder and read it back.
 
     This cuts the lineage: later stages read the written table, so a lost
     executor costs a re-read instead of a recomputation of the whole plan, and
-    every later pass sees exactly the same rows.  With ``spread``, input
-    with fewer partitions than the cluster has cores is first spread over
-    all cores, for tables that iterative algorithms read many times; input
-    that is already wide is written as it is.
+    every later pass sees exactly the same rows.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -84,3 +82,19 @@ def fs_path(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = fs_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` beside the table at ``path`` and put it there by renaming.
+
+    The table that was there stays beside it as ``{path}.before-{id}``, so that readers
+    who have it open can finish.
+    """
+    spark, mark = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{path}.new-{mark}")
+    fs, target = fs_path(spark, path)
+    if fs.exists(target) and not fs.rename(target, fs_path(spark, f"{path}.before-{mark}")[1]):
+        raise RuntimeError(f"could not move the table at {path} aside")
+    fs.mkdirs(target.getParent())
+    if not fs.rename(fs_path(spark, f"{path}.new-{mark}")[1], target):
+        raise RuntimeError(f"could not put the new table at {path}")

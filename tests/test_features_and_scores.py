@@ -143,7 +143,7 @@ def test_kmeans_recovers_planted_groups_with_stable_centres(spark):
         g = rng.randrange(3)
         points.append([c + rng.gauss(0, 1) for c in centres[g]])
         truth.append(g)
-    df = km.persist(_vectors(spark, points))
+    df = km.persist(_vectors(spark, points), key="z0")
     res = km.fit(df, ["z0", "z1", "z2"], k=3, seed=42)
     assert res.centres == sorted(res.centres)
     pts = np.array(points)
