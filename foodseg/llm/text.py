@@ -20,7 +20,7 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 
 # Text bytes worked on at once.  Intermediate arrays hold up to eight bytes for
 # each, so this bounds a task's memory whatever the length of a batch.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(
@@ -78,7 +78,7 @@ BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x5851F42D4C957F2D
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.full(n, base, dtype=np.uint64))
 

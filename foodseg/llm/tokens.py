@@ -31,10 +31,10 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 LEAF_CHARS = 1000
 
 # Text bytes encoded at once: more than other operators take, as fewer distinct pieces are looked up.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 # Distinct pieces whose ids a worker process remembers between batches.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[ord("A") : ord("Z") + 1] = _LETTER[ord("a") : ord("z") + 1] = True
