@@ -6,21 +6,22 @@ day.  Each job runs with ``foreachBatch``: Spark's checkpoint tracks which
 input was consumed, and :class:`EpochTable` makes each epoch's output
 exactly-once, so a job may be stopped and restarted at any point.
 
-Messages equal in every column share their batch_id and arrive together, so
-repeats are removed within each micro-batch and no unbounded streaming
-deduplication state is needed.
+Messages equal in every column count once, also if they arrive at different
+times.  They share their batch_id, so new messages are compared with those of
+the same batch only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foodseg.functions.vectors import any_of, is_infinite
 from foodseg.operators.deltas import PAYLOAD, change_versions, export_versions, merge_versions
 from foodseg.operators.runs import RunModel
 from foodseg.sources.tables import FEATURES, NUTRIENTS
-from foodseg.streaming.epochs import EpochTable, run_to_end
+from foodseg.streaming.epochs import EpochTable, new_messages, run_to_end
 
 VERSION_SCHEMA = (
     "code STRING, v STRUCT<last_modified_t: BIGINT, is_change: INT, batch_id: INT, is_delete: INT, "
@@ -31,7 +32,7 @@ VERSION_SCHEMA = (
 CATALOG_COLUMNS = ["code", "last_modified_t", "source", *PAYLOAD]
 LABEL_SCHEMA = "batch_id INT, code STRING, last_modified_t BIGINT, prediction INT"
 COUNT_SCHEMA = "day DATE, prediction INT, changes BIGINT"
-MAX_SCHEMA = "max_event BIGINT"
+MAX_SCHEMA = "batch_id INT, max_event BIGINT"
 QUARANTINE_SCHEMA = "batch_id INT, code STRING, last_modified_t BIGINT, reason STRING"
 
 SECONDS_PER_DAY = 86_400
@@ -68,6 +69,14 @@ def compact_streamed_catalog(catalog: DataFrame, state_root: str, epoch: int) ->
         bases.write(epoch, _catalog_versions(catalog, state_root, upto=epoch))
 
 
+def apply_messages(messages: DataFrame, epoch: int, catalog: DataFrame, state_root: str, compact_every: int) -> None:
+    """Update the streamed catalog under ``state_root`` with the messages of one epoch."""
+    log = EpochTable(catalog.sparkSession, f"{state_root}/changes", VERSION_SCHEMA)
+    log.write(epoch, _winners(change_versions(messages)))
+    if (epoch + 1) % compact_every == 0:
+        compact_streamed_catalog(catalog, state_root, epoch)
+
+
 def stream_delta_upsert(
     changes: DataFrame, catalog: DataFrame, state_root: str, checkpoint: str, compact_every: int = 32
 ) -> DataFrame:
@@ -83,22 +92,14 @@ def stream_delta_upsert(
     merge is an idempotent, order-free ``max``, a message delivered again
     later takes effect at most once.
     """
-    spark = catalog.sparkSession
-    log = EpochTable(spark, f"{state_root}/changes", VERSION_SCHEMA)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        log.write(epoch, _winners(change_versions(batch)))
-        if (epoch + 1) % compact_every == 0:
-            compact_streamed_catalog(catalog, state_root, epoch)
+        apply_messages(batch, epoch, catalog, state_root, compact_every)
 
     run_to_end(changes, handle, checkpoint)
     return read_streamed_catalog(catalog, state_root)
 
 
-def _distinct_upserts(batch: DataFrame) -> DataFrame:
-    return batch.filter(F.col("op") == "upsert").distinct()
-
-
 def label_messages(model: RunModel, messages: DataFrame) -> DataFrame:
     """Messages with the model's prediction; an infinite feature or a cosine zero vector gives NULL."""
     infinite = any_of([is_infinite(c) for c in model.features])
@@ -107,11 +108,11 @@ def label_messages(model: RunModel, messages: DataFrame) -> DataFrame:
 
 def stream_assign_segments(changes: DataFrame, model: RunModel, out_root: str, checkpoint: str) -> DataFrame:
     """Label each distinct upsert message as it arrives; labelled rows are appended exactly once."""
-    spark = changes.sparkSession
-    out = EpochTable(spark, out_root, LABEL_SCHEMA)
+    out = EpochTable(changes.sparkSession, f"{out_root}/labelled", LABEL_SCHEMA)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        labelled = label_messages(model, _distinct_upserts(batch))
+        upserts = new_messages(batch.filter(F.col("op") == "upsert"), epoch, f"{out_root}/messages")
+        labelled = label_messages(model, upserts)
         out.write(epoch, labelled.select("batch_id", "code", "last_modified_t", "prediction"))
 
     run_to_end(changes, handle, checkpoint)
@@ -124,12 +125,12 @@ def stream_segment_counts(
     """Kept upsert messages per UTC day and predicted segment; messages arriving too late are dropped.
 
     A message is too late when its edit time is more than the allowed
-    lateness before the largest edit time of all earlier batches.  That
-    largest time is the query's state, kept per epoch beside the counts.
-    Within a micro-batch holding several batches, each batch is judged
-    against the batches before it.  (Spark's event-time watermark drops rows
-    by the end of their window rather than by their own time, so the rule is
-    applied explicitly.)
+    lateness before the largest edit time of all batches before its own.  The
+    largest time of each batch is the query's state, kept per epoch beside the
+    counts: one row per batch.  So it makes no difference whether a batch
+    arrives at once, in parts or together with others.  (Spark's event-time
+    watermark drops rows by the end of their window rather than by their own
+    time, so the rule is applied explicitly.)
     """
     spark = changes.sparkSession
     counts = EpochTable(spark, f"{out_root}/counts", COUNT_SCHEMA)
@@ -139,19 +140,16 @@ def stream_segment_counts(
     def handle(batch: DataFrame, epoch: int) -> None:
         if counts.has(epoch) and state.has(epoch):
             return
-        prev = state.latest(before=epoch)
-        seen = prev[1].first()["max_event"] if prev is not None else None
-        msgs = _distinct_upserts(batch)
-        # One row per batch in this micro-batch: the largest edit time of
-        # each, in batch order, gives every batch its lateness threshold.
-        per_batch = sorted(
-            (r["batch_id"], r["bmax"])
-            for r in msgs.groupBy("batch_id").agg(F.max("last_modified_t").alias("bmax")).collect()
-        )
+        msgs = new_messages(batch.filter(F.col("op") == "upsert"), epoch, f"{out_root}/messages")
+        before = state.latest(before=epoch)
+        largest = {r["batch_id"]: r["max_event"] for r in before[1].collect()} if before is not None else {}
+        arrived = msgs.groupBy("batch_id").agg(F.max("last_modified_t").alias("max_event")).collect()
+        for r in arrived:
+            largest[r["batch_id"]] = max(r["max_event"], largest.get(r["batch_id"], r["max_event"]))
         thresholds = []
-        for batch_id, bmax in per_batch:
-            thresholds.append((batch_id, None if seen is None else seen - lateness))
-            seen = bmax if seen is None else max(seen, bmax)
+        for r in arrived:
+            seen = [t for b, t in largest.items() if b < r["batch_id"]]
+            thresholds.append((r["batch_id"], max(seen) - lateness if seen else None))
         limits = F.broadcast(spark.createDataFrame(thresholds, "batch_id INT, min_event BIGINT"))
         kept = msgs.join(limits, "batch_id").filter(
             F.col("min_event").isNull() | (F.col("last_modified_t") >= F.col("min_event"))
@@ -159,7 +157,7 @@ def stream_segment_counts(
         labelled = label_messages(model, kept)
         day = F.date_from_unix_date(F.floor(F.col("last_modified_t") / SECONDS_PER_DAY).cast("int"))
         counts.write(epoch, labelled.groupBy(day.alias("day"), "prediction").agg(F.count(F.lit(1)).alias("changes")))
-        state.write(epoch, spark.createDataFrame([(seen,)], MAX_SCHEMA))
+        state.write(epoch, spark.createDataFrame(sorted(largest.items()), MAX_SCHEMA).coalesce(1))
 
     run_to_end(changes, handle, checkpoint)
     return counts.read().groupBy("day", "prediction").agg(F.sum("changes").cast("bigint").alias("changes"))
@@ -179,32 +177,36 @@ def validation_reason(features: list[str] = FEATURES) -> F.Column:
     )
 
 
-def stream_validate_deltas(changes: DataFrame, out_root: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
-    """Check each distinct message as it arrives; returns (quarantined, valid).
+def stream_validate_deltas(
+    changes: DataFrame, catalog: DataFrame, out_root: str, state_root: str, checkpoint: str, compact_every: int = 32
+) -> tuple[DataFrame, DataFrame]:
+    """Check each distinct message as it arrives; returns the quarantined ones and the current catalog.
 
-    Valid messages are appended to the feed of the catalog merge, quarantined
-    ones with their reason to a table of their own, each exactly once.
+    Valid messages update the catalog under ``state_root`` as in
+    :func:`stream_delta_upsert` (only one stream may feed it), invalid ones go to a
+    table of their own with the reason, each exactly once.
     """
-    spark = changes.sparkSession
-    quarantine = EpochTable(spark, f"{out_root}/quarantine", QUARANTINE_SCHEMA)
-    valid_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in changes.schema.fields)
-    valid = EpochTable(spark, f"{out_root}/valid", valid_schema)
+    quarantine = EpochTable(changes.sparkSession, f"{out_root}/quarantine", QUARANTINE_SCHEMA)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        checked = batch.distinct().withColumn("reason", validation_reason()).persist()
-        quarantine.write(
-            epoch, checked.filter(F.col("reason").isNotNull()).select("batch_id", "code", "last_modified_t", "reason")
-        )
-        valid.write(epoch, checked.filter(F.col("reason").isNull()).drop("reason"))
-        checked.unpersist()
+        reason = validation_reason()
+        apply_messages(batch.filter(reason.isNull()), epoch, catalog, state_root, compact_every)
+        invalid = new_messages(batch.filter(reason.isNotNull()), epoch, f"{out_root}/messages")
+        quarantine.write(epoch, invalid.select("batch_id", "code", "last_modified_t", reason.alias("reason")))
 
     run_to_end(changes, handle, checkpoint)
-    return quarantine.read(), valid.read()
+    return quarantine.read(), read_streamed_catalog(catalog, state_root)
 
 
-def deltas_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A change feed reading parquet files as they arrive in ``folder``, oldest first."""
+def deltas_stream(
+    spark: SparkSession, folder: str, schema: str | StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A change feed reading parquet files as they arrive in ``folder``, oldest first.
+
+    It has the columns of ``schema`` alone: names of subfolders such as ``day=1`` add none.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*schema.names)

@@ -177,10 +177,33 @@ def test_stream_counts_drop_late_messages(spark, tmp_path, per_trigger):
 
 
 def test_stream_validation_quarantines_bad_messages(spark, tmp_path):
-    d = _deltas(spark)
-    feed, out, ckpt = (str(tmp_path / n) for n in ("feed", "out", "ckpt"))
+    cat, d = _catalog(spark), _deltas(spark)
+    feed, out, state, ckpt = (str(tmp_path / n) for n in ("feed", "out", "state", "ckpt"))
     _stage(spark, d, feed, [1, 2, 3, 4, 5, 6])
-    quarantined, valid = sd.stream_validate_deltas(_stream(spark, feed, 2), out, ckpt)
+    quarantined, current = sd.stream_validate_deltas(_stream(spark, feed, 2), cat, out, state, ckpt)
     reasons = sorted((r.code, r.reason) for r in quarantined.collect())
     assert reasons == [("20000006", "infinite_feature"), ("2000x008", "bad_code")]
-    assert valid.count() == d.distinct().count() - 2
+    valid = d.filter(~F.col("code").isin("20000006", "2000x008"))
+    assert _as_set(current) == _as_set(merge_catalog(cat, valid))
+
+
+def test_a_batch_in_two_files_counts_each_message_once(spark, tmp_path):
+    """Every file arrives twice, in triggers of their own: all messages are repeats the second time."""
+    cat, d = _catalog(spark), _deltas(spark).filter("batch_id >= 4")
+    feed = str(tmp_path / "feed")
+    for b in (4, 5, 6):
+        for copy in "ab":
+            d.filter(F.col("batch_id") == b).coalesce(1).write.parquet(f"{feed}/arrival={b}{copy}")
+    upserts = d.filter(F.col("op") == "upsert").distinct()
+    labelled = sd.stream_assign_segments(
+        _stream(spark, feed), MODEL, str(tmp_path / "labels"), str(tmp_path / "c1")
+    )
+    assert labelled.count() == upserts.count()
+    counts = sd.stream_segment_counts(
+        _stream(spark, feed), MODEL, str(tmp_path / "counts"), str(tmp_path / "c2")
+    )
+    assert sum(r.changes for r in counts.collect()) == len(_brute_counts([tuple(r) for r in d.collect()]))
+    quarantined, _ = sd.stream_validate_deltas(
+        _stream(spark, feed), cat, str(tmp_path / "out"), str(tmp_path / "state"), str(tmp_path / "c3")
+    )
+    assert quarantined.count() == 2
