@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodseg.llm.text import LOWER, NOT_ALPHANUMERIC, mixed, range_hashes, slices, text_bytes, words
+from foodseg.llm.text import LOWER, NOT_ALPHANUMERIC, range_hashes, slices, sums, text_bytes, words
 from foodseg.sources.tables import read_table
 
 WINDOW = 13
@@ -99,16 +100,9 @@ def matches(hashes: np.ndarray, first: np.ndarray, block: Block, window: int):
         yield found - back[found], np.repeat(tests, n), length
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``items``, ``longest`` and ``spans``.
-
-    ``n_hit`` words lie in a match, ``items`` has the ids of the items matched,
-    ``longest`` is the number of words of the longest verbatim match, ``spans``
-    lists the hit words as ``start, end`` (end exclusive).  Texts that are null or
-    have no words match nothing, as do such items.  Repeated rows get equal
-    results.  Other columns are ignored.  Nothing is shuffled.
-    """
-    context = docs.sparkSession.sparkContext
+def item_blocks(items: DataFrame, block_words: int = BLOCK_WORDS) -> list[Broadcast]:
+    """All benchmark items in blocks of about ``block_words`` words, each shared with every task."""
+    context = items.sparkSession.sparkContext
     blocks, ids, texts, held = [], [], [], 0
     for row in items.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         ids.append(row["item_id"])
@@ -119,23 +113,41 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block
             ids, texts, held = [], [], 0
     if ids:
         blocks.append(context.broadcast(Block.of(ids, texts)))
+    return blocks
+
+
+def search(texts: pa.Array, blocks: list[Broadcast], window: int) -> tuple:
+    """For some texts: where each begins among their words, which words are hit, the items matched, the longest match."""
+    hashes, first = hashed_words(texts)
+    edge = np.zeros(len(hashes) + 1, dtype=np.int64)
+    found: list[set] = [set() for _ in texts]
+    longest = np.zeros(len(texts), dtype=np.int64)
+    for block in blocks:
+        block = block.value
+        for place, test, length in matches(hashes, first, block, window):
+            np.add.at(edge, place, 1)
+            np.add.at(edge, place + length, -1)
+            doc = np.searchsorted(first, place, "right") - 1
+            for d, i in np.unique(np.stack([doc, block.item[test]]), axis=1).T.tolist():
+                found[d].add(block.item_ids[i])
+            np.maximum.at(longest, doc, _lengths(place, test, length))
+    return first, np.cumsum(edge[:-1]) > 0, found, longest
+
+
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``items``, ``longest`` and ``spans``.
+
+    ``n_hit`` words lie in a match, ``items`` has the ids of the items matched,
+    ``longest`` is the number of words of the longest verbatim match, ``spans``
+    lists the hit words as ``start, end`` (end exclusive).  Texts that are null or
+    have no words match nothing, as do such items.  Repeated rows get equal
+    results.  Other columns are ignored.  Nothing is shuffled.
+    """
+    blocks = item_blocks(items, block_words)
 
     def run(batches):
         for part in slices(batches):
-            hashes, first = hashed_words(part["text"])
-            edge = np.zeros(len(hashes) + 1, dtype=np.int64)
-            found: list[set] = [set() for _ in range(part.num_rows)]
-            longest = np.zeros(part.num_rows, dtype=np.int64)
-            for block in blocks:
-                block = block.value
-                for place, test, length in matches(hashes, first, block, window):
-                    np.add.at(edge, place, 1)
-                    np.add.at(edge, place + length, -1)
-                    doc = np.searchsorted(first, place, "right") - 1
-                    for d, i in np.unique(np.stack([doc, block.item[test]]), axis=1).T.tolist():
-                        found[d].add(block.item_ids[i])
-                    np.maximum.at(longest, doc, _lengths(place, test, length))
-            hit = np.cumsum(edge[:-1]) > 0
+            first, hit, found, longest = search(part["text"], blocks, window)
             change = np.diff(np.concatenate(([0], hit.astype(np.int8), [0])))
             spans: list[list] = [[] for _ in range(part.num_rows)]
             for a, b in zip(np.flatnonzero(change == 1), np.flatnonzero(change == -1)):
@@ -148,7 +160,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block
                 [
                     part["doc_id"],
                     pa.array(np.diff(first)),
-                    pa.array([sum(s["end"] - s["start"] for s in x) for x in spans], pa.int64()),
+                    pa.array(sums(hit, first)),
                     pa.array([list(x) for x in found], pa.list_(pa.int64())),
                     pa.array(longest),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
@@ -173,15 +185,27 @@ def _lengths(place: np.ndarray, test: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def contaminated() -> Column:
-    """Whether matches cover a twentieth of a document's words or more."""
-    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+def contaminated(n_hit, n_words):
+    """Whether matches cover a twentieth of a document's words or more; takes columns or arrays."""
+    return (n_hit > 0) & (20 * n_hit >= n_words)
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` without the contaminated rows; all columns as they were.
+
+    Each row is judged by its own text where it is read, so nothing is shuffled and rows
+    that share a ``doc_id`` don't affect each other.
+    """
+    blocks = item_blocks(items)
 
+    def clean(texts: pa.Array) -> pa.Array:
+        out = [np.empty(0, dtype=bool)]
+        for part in slices([pa.RecordBatch.from_arrays([texts], names=["text"])]):
+            first, hit, *_ = search(part["text"], blocks, window)
+            out.append(~contaminated(sums(hit, first), np.diff(first)))
+        return pa.array(np.concatenate(out))
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated documents; all columns as they were."""
-    dropped = find_passages(docs, items).where(contaminated()).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+    return docs.where(F.arrow_udf(clean, "boolean")("text"))
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +218,6 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_hit",
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
-        contaminated().alias("contaminated"),
+        contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
         "longest",
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foodseg.llm.rows import keep_decided
 from foodseg.session import materialize
 from foodseg.sources.tables import read_table
 
@@ -50,12 +51,11 @@ def find_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
-    """``docs`` without the rows whose text stays in another row; all columns as they were."""
-    dropped = find_copies(docs, support).where(~F.col("kept")).select(
-        F.col("doc_id").alias("_dropped"), F.col("digest").alias("_digest")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_dropped")) & (text_digest() == F.col("_digest"))
-    return docs.join(dropped, same, "left_anti")
+    """``docs`` with one row of each text, that with the largest ``doc_id``; all columns as they were.
+
+    Of rows that tie for it (a repeated row, or no ``doc_id`` at all) any one stays.
+    """
+    return keep_decided(docs, text_digest(), find_copies(docs, support).where("group_size > 1"), "exact_dedup")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foodseg.llm.components import components
+from foodseg.llm.rows import keep_decided
 from foodseg.llm.text import LOWER, WHITE_SPACE, slices, text_bytes, words
 from foodseg.session import materialize
 from foodseg.sources.tables import read_table
@@ -107,10 +108,12 @@ def joined(n: int, pairs) -> np.ndarray:
 
 
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (bigint) and ``component_id``.
+    """One row per row of ``docs``: ``doc_id``, ``digest``, ``fingerprint``, ``root``, ``component_id``, ``group_size``.
 
     Rows are linked if their fingerprints differ in at most ``max_bits`` bits, and
-    ``component_id`` is the smallest ``doc_id`` reachable over links.  Null,
+    ``component_id`` is the smallest ``doc_id`` reachable over links.  ``group_size``
+    counts the rows reachable, ``root`` is a fingerprint that names them, and
+    ``digest`` is the XXH64 of the text, to find the row again.  Null,
     empty and blank texts have fingerprint 0 and are linked like any other.  A
     null ``doc_id`` only names a component in which there is no other.  Other
     columns are ignored.
@@ -119,7 +122,9 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     def run(batches):
         for part in slices(batches):
             prints = fingerprints(part["text"], shingle_words).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(prints)], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], part["digest"], pa.array(prints)], names=["doc_id", "digest", "fingerprint"]
+            )
 
     def links(batches):
         rows = [b for b in batches if b.num_rows]
@@ -136,28 +141,40 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     printed = materialize(
-        docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint bigint"), "simhash"
+        docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(
+            run, f"doc_id {kind}, digest bigint, fingerprint bigint"
+        ),
+        "simhash",
     )
     # Exact copies, and all else with equal fingerprints, are one row from here on.
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
     signed = [m - (1 << 64) if m >> 63 else m for m in covering_masks(max_bits)]
     tables = F.array(*(F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(signed)))
     tabled = distinct.select("fingerprint", F.explode(tables).alias("t")).select("t.table", "t.key", "fingerprint")
     edges = tabled.repartition("table", "key").mapInArrow(links, "a bigint, b bigint")
     rooted = distinct.join(components(edges), F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
+        "fingerprint", "least", "n", F.coalesce("root", "fingerprint").alias("root")
     )
-    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return printed.join(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"), F.sum("n").alias("group_size"))
+    found = rooted.join(names, "root").select("fingerprint", "root", "component_id", "group_size")
+    return printed.join(found, "fingerprint").select(
+        "doc_id", "digest", "fingerprint", "root", "component_id", "group_size"
     )
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the first document (by ``doc_id``) of each group of near copies."""
-    dropped = near_copies(docs, shingle_words, max_bits).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    dropped = dropped.select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+    """``docs`` with only the first document (by ``doc_id``) of each group of near copies.
+
+    Where several rows tie for it, one of them stays.  All columns are as they were.
+    """
+    found = materialize(near_copies(docs, shingle_words, max_bits).where("group_size > 1"), "simhash")
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    tied = found.where(first)
+    chosen = tied.groupBy("root").agg(F.min("digest").alias("chosen"))
+    decided = found.where(~first).select("doc_id", "digest", F.lit(False).alias("kept")).unionAll(
+        tied.join(chosen, "root").select("doc_id", "digest", (F.col("digest") == F.col("chosen")).alias("kept"))
+    )
+    return keep_decided(docs, F.xxhash64("text"), decided, "simhash")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,6 +254,26 @@ def test_selected_text_resembles_the_target(spark):
     assert got.where("selected AND doc_id < 600 AND doc_id % 2 = 0").count() == 0
 
 
+def test_filters_judge_rows_not_ids(spark):
+    """Rows without ``doc_id``, or with one that other rows have too, stay or go by their own text."""
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[1]), (1, texts[2]), (2, texts[2]), (2, texts[3])]
+    rows += [(3, texts[4]), (3, texts[4]), (None, ""), (None, None)]
+    table = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id BIGINT, text STRING, _n STRING, kept STRING")
+
+    def left(found):
+        assert found.columns == table.columns
+        return sorted(((r["doc_id"], r["text"] or "") for r in found.collect()), key=str)
+
+    once = [(None, texts[0]), (1, texts[1]), (2, texts[3]), (3, texts[4]), (None, "")]
+    assert left(exact_dedup.drop_copies(table)) == sorted([*once, (2, texts[2])], key=str)
+    assert left(simhash.keep_one(table)) == sorted([*once, (1, texts[2])], key=str)
+    items = spark.createDataFrame([(7, texts[1]), (8, texts[3])], "item_id BIGINT, text STRING")
+    clean = [(i, t or "") for i, t in rows if t not in (texts[1], texts[3])]
+    assert left(decontaminate.drop_contaminated(table, items)) == sorted(clean, key=str)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id BIGINT, text STRING")
