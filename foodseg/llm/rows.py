@@ -17,10 +17,9 @@ def keep_decided(docs: DataFrame, digest: Column, decided: DataFrame, name: str)
     their text.  Of kept rows equal in both, any one stays.
     """
     groups = decided.groupBy("doc_id", "digest").agg(F.bool_or("kept").alias("_kept"), F.count(F.lit(1)).alias("_n"))
-    # Written first, so that Spark knows its size and broadcasts it only if it is small.
     listed = materialize(
         groups.where("NOT _kept OR _n > 1").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "_kept"), name
-    )
+    ).hint("merge")  # it grows with the corpus, so it is never broadcast
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
     others = docs.join(listed, same, "left_anti")
     repeated = listed.where("_kept")
