@@ -40,8 +40,8 @@ def export_versions(catalog: DataFrame) -> DataFrame:
     return catalog.select("code", v.alias("v"))
 
 
-def change_versions(changes: DataFrame) -> DataFrame:
-    """``code, v``: one candidate per change message; deletes carry no values."""
+def change_versions(changes: DataFrame, *more: str) -> DataFrame:
+    """``code, v`` and the columns ``more``: one candidate per change message; deletes carry no values."""
     v = _version(
         F.col("last_modified_t"),
         1,
@@ -50,7 +50,7 @@ def change_versions(changes: DataFrame) -> DataFrame:
         F.lit(None),
         "delta",
     )
-    return changes.select("code", v.alias("v"))
+    return changes.select("code", v.alias("v"), *more)
 
 
 def merge_versions(versions: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foodseg.functions.vectors import all_of, any_of, finite_or_null, is_finite, is_infinite, is_missing
 from foodseg.operators import quality
 from foodseg.operators.dedup import copy_groups, latest_by, row_digest
 from foodseg.operators.features import check_numeric, feature_set_columns
-from foodseg.operators.runs import latest_published_run_id
-from foodseg.session import new_work_dir, replace_table
+from foodseg.operators.runs import canonical_map, latest_published_run_id
+from foodseg.session import bounded_broadcast, new_work_dir, replace_table
 from foodseg.sources import tables
 from foodseg.sources.tables import FEATURES, NUTRIENTS
 
@@ -112,6 +112,23 @@ WHERE p.run_id = 5
 GROUP BY 1, 2
 """.format(grade=_GRADE)
 
+SEGMENT_TRANSITION_BY_GRADE_SQL = """
+WITH c AS (
+  SELECT run_id, cluster, (row_number() OVER (PARTITION BY run_id ORDER BY centre, cluster) - 1)::INT AS canonical
+  FROM (SELECT DISTINCT run_id, cluster, centre FROM run_centres)
+),
+l AS (
+  SELECT p.run_id, p.line_no, c.canonical
+  FROM published_labels p LEFT JOIN c ON p.run_id = c.run_id AND p.prediction = c.cluster
+)
+SELECT {grade} AS grade, a.canonical AS segment_was, b.canonical AS segment_now, count(*)::BIGINT AS lines,
+       count(*) / sum(count(*)) OVER (PARTITION BY {grade}) AS share
+FROM l a JOIN l b ON a.line_no = b.line_no LEFT JOIN food_products f ON f.line_no = a.line_no
+WHERE a.run_id = 4 AND b.run_id = 5
+GROUP BY 1, 2, 3
+""".format(grade=_GRADE)
+
+
 def tag_share_sql(column: str, name: str) -> str:
     """Expected-result SQL of the per-cluster share of the tags in a comma-separated column."""
     return f"""
@@ -298,16 +315,39 @@ def _trim(c):
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _grade() -> Column:
+    """The nutrition grade without regard to case and outer spaces; ``missing`` if there is none."""
+    g = F.lower(_trim(F.col("nutriscore_grade")))
+    return F.when(F.coalesce(g, F.lit("")) == "", F.lit("missing")).otherwise(g)
+
+
 def cluster_grade_crosstab(spark: SparkSession, data_dir: str, run: int = 5) -> DataFrame:
     """Lines per (cluster, nutrition grade) with the share of the cluster; grade case and spaces ignored."""
     lab = _labelled_catalog(spark, data_dir, run, ["nutriscore_grade"])
-    g = F.lower(_trim(F.col("nutriscore_grade")))
-    grade = F.when(F.coalesce(g, F.lit("")) == "", F.lit("missing")).otherwise(g)
-    counts = lab.groupBy("cluster", grade.alias("grade")).agg(F.count(F.lit(1)).alias("lines"))
+    counts = lab.groupBy("cluster", _grade().alias("grade")).agg(F.count(F.lit(1)).alias("lines"))
     share = F.col("lines") / F.sum("lines").over(Window.partitionBy("cluster"))
     return counts.select("cluster", "grade", "lines", share.alias("share"))
 
 
+def segment_transition_by_grade(spark: SparkSession, data_dir: str, old_run: int = 4, new_run: int = 5) -> DataFrame:
+    """Which kinds of products change segment: label transitions between two runs, by nutrition grade.
+
+    Labels are renumbered by the order of their run's centres first, so that mere
+    renumbering is no change; a label without a centre is NULL.
+    """
+    numbers = bounded_broadcast(canonical_map(tables.run_centres(spark, data_dir)))
+
+    def segments(run: int, name: str) -> DataFrame:
+        labels = tables.published_labels(spark, data_dir).where((F.col("run_id") == run) & F.col("line_no").isNotNull())
+        own = numbers.where(F.col("run_id") == run).select(F.col("cluster").alias("prediction"), F.col("canonical").alias(name))
+        return labels.select("line_no", "prediction").join(own, "prediction", "left").select("line_no", name)
+
+    pairs = segments(old_run, "segment_was").join(segments(new_run, "segment_now"), "line_no")
+    graded = pairs.join(_fp(spark, data_dir).select("line_no", "nutriscore_grade"), "line_no", "left")
+    counts = graded.groupBy(_grade().alias("grade"), "segment_was", "segment_now").agg(F.count(F.lit(1)).alias("lines"))
+    return counts.withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("grade")))
+
+
 def _tag_share(lab: DataFrame, column: str, name: str) -> DataFrame:
     """Lines per (cluster, tag) of a comma-separated text column, and their share of the cluster.
 

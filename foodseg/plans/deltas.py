@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foodseg.functions.vectors import INF
-from foodseg.operators.deltas import PAYLOAD, merge_catalog
+from foodseg.operators.deltas import PAYLOAD, change_versions, export_versions, merge_catalog
 from foodseg.operators.runs import latest_published_run_id, load_run_model
 from foodseg.plans.model import nearest_centre_sql
-from foodseg.session import materialize, new_work_dir
+from foodseg.session import materialize, new_work_dir, replace_table
 from foodseg.sources import tables
 
 DEFAULT_AS_OF = dt.datetime(2026, 8, 15, tzinfo=dt.timezone.utc)
@@ -47,6 +47,28 @@ CATALOG_AS_OF_SQL = _MERGE.format(
     order=_TIE_ORDER,
 )
 
+PRODUCT_VERSION_HISTORY_SQL = """
+WITH v AS (
+  SELECT code, last_modified_t, 0 AS is_change, 0 AS batch_id, 0 AS is_delete, line_no,
+         NULL AS exported_at, NULL AS editor, 'export' AS source, {payload}
+  FROM food_products
+  UNION ALL
+  SELECT code, last_modified_t, 1, batch_id, (op = 'delete')::INT, NULL, exported_at, editor, 'delta', {payload}
+  FROM product_deltas
+),
+w AS (
+  SELECT *, row_number() OVER (PARTITION BY code, last_modified_t
+            ORDER BY is_change DESC, batch_id DESC, is_delete DESC, line_no DESC NULLS LAST,
+                     exported_at DESC NULLS LAST, editor DESC NULLS LAST, {order}) AS rn
+  FROM v
+),
+h AS (
+  SELECT *, lead(last_modified_t) OVER (PARTITION BY code ORDER BY last_modified_t NULLS FIRST) AS valid_to
+  FROM w WHERE rn = 1
+)
+SELECT code, last_modified_t AS valid_from, valid_to, source, {payload} FROM h WHERE is_delete = 0
+""".format(payload=", ".join(PAYLOAD), order=_TIE_ORDER)
+
 DELTA_LATE_ROWS_REPORT_SQL = """
 WITH g AS (
   SELECT batch_id, op, last_modified_t, exported_at, count(*) AS n FROM product_deltas
@@ -77,7 +99,36 @@ def delta_upsert_catalog(spark: SparkSession, data_dir: str, target: str | None
     """Current catalog after all change batches, written as a table and read back."""
     merged = merge_catalog(tables.food_products(spark, data_dir), tables.product_deltas(spark, data_dir))
     path = target or new_work_dir(spark, "current_catalog")
-    merged.write.mode("overwrite").parquet(path)
+    replace_table(merged, path)
+    return spark.read.parquet(path)
+
+
+def product_version_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every version of every product with the time in which it was valid, written as a table and read back.
+
+    Versions are ordered by edit time, so a late change takes its place among the
+    others.  Of versions with the same edit time the one that the catalog merge
+    would choose counts.  ``valid_to`` is NULL for products still in the catalog.
+    """
+    export = export_versions(tables.food_products(spark, data_dir)).select(
+        "code", "v", F.lit(None).cast("timestamp").alias("exported_at"), F.lit(None).cast("string").alias("editor")
+    )
+    deltas = tables.product_deltas(spark, data_dir)
+    changes = change_versions(deltas, "exported_at", "editor")
+    precedence = [F.col(f"v.{c}").desc() for c in ("last_modified_t", "is_change", "batch_id", "is_delete", "line_no")]
+    newest_first = Window.partitionBy("code").orderBy(
+        *precedence, F.desc("exported_at"), F.desc("editor"), *(F.col(f"v.{c}").desc() for c in PAYLOAD)
+    )
+    later = F.lag("v.last_modified_t").over(newest_first)
+    newest = F.row_number().over(newest_first) == 1
+    # The first row of each edit time counts, and the row before it belongs to the next version.
+    versions = export.unionByName(changes).select("code", "v", later.alias("valid_to"), newest.alias("newest"))
+    counted = versions.where(F.col("newest") | ~F.col("valid_to").eqNullSafe(F.col("v.last_modified_t")))
+    history = counted.where("v.is_delete = 0").select(
+        "code", F.col("v.last_modified_t").alias("valid_from"), "valid_to", "v.source", *(f"v.{c}" for c in PAYLOAD)
+    )
+    path = target or new_work_dir(spark, "version_history")
+    replace_table(history, path)
     return spark.read.parquet(path)
 
 
