@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foodseg.functions.vectors import filled, nearest_centre, safe_div
+from foodseg.functions.vectors import cosine_dist, filled, min_sq_dist, nearest_centre, norm, safe_div
 from foodseg.operators.features import check_numeric, feature_set_columns, has_infinite
 
 
@@ -32,6 +32,13 @@ class RunModel:
         cols = cols if cols is not None else self.vector()
         return nearest_centre(cols, [self.centres[i] for i in ids], ids, self.measure)
 
+    def distance(self) -> Column:
+        """Distance to the nearest centre by the run's measure; NULL for a zero vector under cosine."""
+        z = self.vector()
+        if self.measure == "cosine":
+            return F.array_min(F.array(*(cosine_dist(z, c, norm(z)) for c in self.centres.values())))
+        return min_sq_dist(z, list(self.centres.values()))
+
     def has_infinite(self) -> Column:
         return has_infinite(self.features)
 

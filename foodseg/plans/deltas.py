@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foodseg.functions.vectors import INF
 from foodseg.operators.deltas import PAYLOAD, change_versions, export_versions, merge_catalog
-from foodseg.operators.runs import latest_published_run_id, load_run_model
+from foodseg.operators.runs import RunModel, latest_published_run_id, load_run_model
 from foodseg.plans.model import nearest_centre_sql
 from foodseg.session import materialize, new_work_dir, replace_table
 from foodseg.sources import tables
@@ -103,18 +103,17 @@ def delta_upsert_catalog(spark: SparkSession, data_dir: str, target: str | None
     return spark.read.parquet(path)
 
 
-def product_version_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Every version of every product with the time in which it was valid, written as a table and read back.
+def version_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every product: ``code, valid_from, valid_to, source`` and its values.
 
     Versions are ordered by edit time, so a late change takes its place among the
     others.  Of versions with the same edit time the one that the catalog merge
     would choose counts.  ``valid_to`` is NULL for products still in the catalog.
     """
-    export = export_versions(tables.food_products(spark, data_dir)).select(
+    export = export_versions(catalog).select(
         "code", "v", F.lit(None).cast("timestamp").alias("exported_at"), F.lit(None).cast("string").alias("editor")
     )
-    deltas = tables.product_deltas(spark, data_dir)
-    changes = change_versions(deltas, "exported_at", "editor")
+    changes = change_versions(changes, "exported_at", "editor")
     precedence = [F.col(f"v.{c}").desc() for c in ("last_modified_t", "is_change", "batch_id", "is_delete", "line_no")]
     newest_first = Window.partitionBy("code").orderBy(
         *precedence, F.desc("exported_at"), F.desc("editor"), *(F.col(f"v.{c}").desc() for c in PAYLOAD)
@@ -124,9 +123,14 @@ def product_version_history(spark: SparkSession, data_dir: str, target: str | No
     # The first row of each edit time counts, and the row before it belongs to the next version.
     versions = export.unionByName(changes).select("code", "v", later.alias("valid_to"), newest.alias("newest"))
     counted = versions.where(F.col("newest") | ~F.col("valid_to").eqNullSafe(F.col("v.last_modified_t")))
-    history = counted.where("v.is_delete = 0").select(
+    return counted.where("v.is_delete = 0").select(
         "code", F.col("v.last_modified_t").alias("valid_from"), "valid_to", "v.source", *(f"v.{c}" for c in PAYLOAD)
     )
+
+
+def product_version_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """When each version of each product was valid, written as a table and read back."""
+    history = version_history(tables.food_products(spark, data_dir), tables.product_deltas(spark, data_dir))
     path = target or new_work_dir(spark, "version_history")
     replace_table(history, path)
     return spark.read.parquet(path)
@@ -173,3 +177,30 @@ def rescore_changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in model.features:
         infinite = infinite | F.coalesce(F.abs(F.col(c)) == F.lit(INF), F.lit(False))
     return rows.select("code", F.when(~infinite, model.predict()).alias("prediction"))
+
+
+def fit_by_month(products: DataFrame, model: RunModel) -> DataFrame:
+    """``month, products, unplaced, median_distance`` of products by the UTC month of ``edited`` (Unix seconds).
+
+    Distances are those to the model's nearest centre.  Products that have none, by an
+    infinite feature or a zero vector under cosine, are unplaced.  The median's rank is
+    within 0.01 % of the exact one.
+    """
+    day = F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(F.col("edited") / 86_400).cast("int"))
+    placed = products.where("edited IS NOT NULL").select(
+        F.trunc(day, "month").alias("month"), F.when(~model.has_infinite(), model.distance()).alias("distance")
+    )
+    return placed.groupBy("month").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(F.col("distance").isNull()).alias("unplaced"),
+        F.percentile_approx("distance", 0.5, 10_000).alias("median_distance"),
+    )
+
+
+def model_fit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the latest published model still fits the products edited in each month, to decide when to refit."""
+    runs = tables.label_runs(spark, data_dir)
+    run = latest_published_run_id(runs)
+    model = load_run_model(runs, tables.run_centres(spark, data_dir), tables.feature_sets(spark, data_dir), run)
+    history = version_history(tables.food_products(spark, data_dir), tables.product_deltas(spark, data_dir))
+    return fit_by_month(history.where("valid_to IS NULL").withColumnRenamed("valid_from", "edited"), model)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foodseg.operators.deltas import merge_catalog
 from foodseg.operators.runs import RunModel
+from foodseg.plans.deltas import fit_by_month, version_history
 from foodseg.sources.tables import NUTRIENTS
 from foodseg.streaming import deltas as sd
 
@@ -87,6 +88,35 @@ def test_merge_rules(spark):
     assert got["20000007"] == ("delta", "very late")
 
 
+def test_versions_are_valid_from_edit_to_edit(spark):
+    # Made-up changes: a late edit between two export lines, a delete that a later edit undoes, and a repeat.
+    changes = [
+        (2, dt.datetime(2026, 7, 2), "upsert", "20000001", T0 - 70, "x", "late", *_vals(1.0)),
+        (1, dt.datetime(2026, 7, 1), "delete", "20000002", T0 + 5, "x", None, *[None] * 8),
+        (2, dt.datetime(2026, 7, 2), "upsert", "20000002", T0 + 9, "x", "b again", *_vals(2.0)),
+        (2, dt.datetime(2026, 7, 2), "upsert", "20000002", T0 + 9, "x", "b again", *_vals(2.0)),
+        (1, dt.datetime(2026, 7, 1), "delete", "20000003", T0 - 10, "x", None, *[None] * 8),
+    ]
+    got = version_history(_catalog(spark), spark.createDataFrame(changes, DELTA_SCHEMA)).where("code < '20000004'")
+    rows = {(r["product_name"], r["valid_from"] - T0, r["valid_to"] and r["valid_to"] - T0) for r in got.collect()}
+    assert got.where("code = '20000001 '").count() == 1
+    assert rows - {("code with a space", -10, None)} == {
+        ("old a", -100, -70), ("late", -70, -50), ("newer a", -50, None), ("b", -10, 5), ("b again", 9, None)
+    }
+
+
+@pytest.mark.parametrize("measure,near,far", [("squaredEuclidean", 1.0, 13.0), ("cosine", 0.0, 1 - 0.5**0.5)])
+def test_fit_by_month(spark, measure, near, far):
+    model = RunModel(1, ["a", "b"], [2.0, 1.0], {0: [1.0, 0.0], 1: [9.0, 0.0]}, measure, 2)
+    july = T0 + 31 * DAY - 1
+    rows = [(T0 - 1, 4.0, None), (T0, 6.0, 3.0), (july, float("inf"), 1.0), (july + 1, 0.0, float("nan"))]
+    fit = fit_by_month(spark.createDataFrame(rows, "edited BIGINT, a DOUBLE, b DOUBLE"), model)
+    got = {r["month"].month: tuple(r)[1:] for r in fit.collect()}
+    assert got[6] == (1, 0, pytest.approx(near))
+    assert got[7] == (2, 1, pytest.approx(far))
+    assert got[8] == ((1, 0, 1.0) if measure != "cosine" else (1, 1, None))
+
+
 def test_merge_is_order_free_and_idempotent(spark):
     cat, d = _catalog(spark), _deltas(spark)
     once = _as_set(merge_catalog(cat, d))
