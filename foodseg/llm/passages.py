@@ -14,7 +14,9 @@ all symbols in the windows filed under it, and where they are.
 
 Within a task, equal segments are settled before the shuffle, so that a passage
 in a third of all documents arrives once for each slice of text, not once for
-each document.
+each document.  Its edges differ from document to document, though, and would all
+meet under one anchor.  So the windows of such *crowded* anchors are filed one by one,
+under a hash of all their symbols, which deals them out evenly.
 """
 
 from __future__ import annotations
@@ -32,6 +34,14 @@ from foodseg.llm.text import mixed, slices
 # Window starts worked on at once.
 BLOCK = 1 << 19
 
+# An anchor with more different segments than this share of all documents is crowded,
+# within these bounds; a task can hold what the upper one allows.
+CROWD_SHARE, CROWD_LEAST, CROWD_MOST = 0.03, 1_000, 50_000
+# Segments of an anchor at the limit that a sample is to have.
+CROWD_SEEN = 40
+
+NO_ANCHORS = np.empty(0, np.uint64)
+
 ROWS = "k bigint, c bigint, doc bigint, at bigint"
 _LOW = np.uint64((1 << 24) - 1)
 _C = np.uint64(0xD6E8FEB86659FD93)
@@ -94,8 +104,19 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :]) if size < width else values
 
 
-def segments(symbols: np.ndarray, first: np.ndarray, doc: np.ndarray, tag: np.ndarray, window: int, gram: int) -> Iterator[Found]:
-    """Segments of some texts; ``first`` is each text's first symbol (plus their number)."""
+def segments(
+    symbols: np.ndarray,
+    first: np.ndarray,
+    doc: np.ndarray,
+    tag: np.ndarray,
+    window: int,
+    gram: int,
+    crowded: np.ndarray = NO_ANCHORS,
+) -> Iterator[Found]:
+    """Segments of some texts; ``first`` is each text's first symbol (plus their number).
+
+    Under ``crowded`` anchors each window is a segment of its own, filed under its own hash.
+    """
     for a in range(0, max(0, int(first[-1]) - window + 1), BLOCK):
         part = symbols[a : a + BLOCK + window - 1]
         grams, whole = gram_hashes(part, gram), gram_hashes(part, window)
@@ -105,11 +126,15 @@ def segments(symbols: np.ndarray, first: np.ndarray, doc: np.ndarray, tag: np.nd
         inside = np.arange(a, a + len(anchor)) + window <= first[text + 1]
         new = np.ones(len(anchor), dtype=bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | ~inside[:-1]
+        head = np.flatnonzero(new)
+        alone = np.repeat(np.isin(grams[anchor[head]], crowded), np.diff(np.append(head, len(new))))
+        new |= alone
         begin = np.flatnonzero(new & inside)
         ends = np.flatnonzero(np.append(new[1:], True) & inside | inside & ~np.append(inside[1:], False))
         content = _both(_both(whole[begin], whole[ends]), (ends - begin).astype(np.uint64))
-        text = text[begin]
-        yield Found(grams[anchor[begin]], content, doc[text], packed(a + begin - first[text], ends - begin + 1, tag[text]))
+        text, alone, filed = text[begin], alone[begin], grams[anchor[begin]]
+        k, c = np.where(alone, whole[begin], filed), np.where(alone, filed, content)
+        yield Found(k, c, doc[text], packed(a + begin - first[text], ends - begin + 1, tag[text]))
 
 
 def settle(found: Found) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,6 +152,15 @@ def settle(found: Found) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order[~same], order[lead], shared
 
 
+def joined(doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and places, with single windows that follow each other put together."""
+    start, n, tag = unpacked(at)
+    follows = (n[1:] == 1) & (n[:-1] == 1) & (np.diff(start) == 1) & (np.diff(tag) == 0) & (doc[1:] == doc[:-1])
+    follows &= start[1:] % 127 != 0  # no more than 127 fit into a place
+    begin = np.flatnonzero(np.append(True, ~follows)[: len(at)])
+    return doc[begin], packed(start[begin], n[begin] + np.diff(np.append(begin, len(at))) - 1, tag[begin])
+
+
 def settled_rows(found: Iterable[Found]) -> Iterator[pa.RecordBatch]:
     """Rows for the shuffle by anchor.  Repeats found here pass through it with ``c`` null, dealt out evenly."""
     for some in found:
@@ -135,9 +169,11 @@ def settled_rows(found: Iterable[Found]) -> Iterator[pa.RecordBatch]:
         repeats, earliest, _ = settle(some)
         yield Found(some.k[earliest], some.c[earliest], some.doc[earliest], some.at[earliest]).batch()
         if len(repeats):
-            spread = mixed(some.doc[repeats].view(np.uint64) + some.at[repeats].view(np.uint64)).view(np.int64)
+            repeats = np.sort(repeats)
+            doc, at = joined(some.doc[repeats], some.at[repeats])
+            spread = mixed(doc.view(np.uint64) + at.view(np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(spread), pa.nulls(len(repeats), pa.int64()), pa.array(some.doc[repeats]), pa.array(some.at[repeats])],
+                [pa.array(spread), pa.nulls(len(at), pa.int64()), pa.array(doc), pa.array(at)],
                 names=["k", "c", "doc", "at"],
             )
 
@@ -164,14 +200,40 @@ def resolve(rows: DataFrame) -> DataFrame:
     return rows.repartition("k").mapInArrow(run, "doc bigint, at bigint, k bigint")
 
 
-def find_segments(docs: DataFrame, symbols: Callable, window: int, gram: int) -> DataFrame:
-    """Shuffle-ready segments of all texts; ``symbols`` turns a text column into hashes and text bounds."""
+def crowded_anchors(docs: DataFrame, symbols: Callable, window: int, gram: int, limit: int | None = None) -> np.ndarray:
+    """Anchors that more than about ``limit`` different segments share, judged by a sample of the texts.
+
+    What is found to repeat doesn't depend on them, only how evenly the work is dealt out.
+    """
+    if limit is None:
+        limit = min(CROWD_MOST, max(CROWD_LEAST, int(CROWD_SHARE * docs.count())))
+    share = min(1.0, CROWD_SEEN / limit)
+
+    def run(batches):
+        for part in slices(batches):
+            values, first = symbols(part["text"])
+            none = np.zeros(len(part), np.int64)
+            for some in segments(values, first, none, none, window, gram):
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (some.k, some.c)], names=["k", "c"])
+
+    sample = docs.select("text") if share == 1 else docs.select("text").sample(share, seed=1)
+    kinds = sample.mapInArrow(run, "k bigint, c bigint").distinct().groupBy("k").count()
+    found = kinds.where(F.col("count") > limit * share).select("k").collect()
+    return np.array([r["k"] for r in found], np.int64).view(np.uint64)
+
+
+def find_segments(docs: DataFrame, symbols: Callable, window: int, gram: int, crowd: int | None = None) -> DataFrame:
+    """Shuffle-ready segments of all texts; ``symbols`` turns a text column into hashes and text bounds.
+
+    ``crowd`` is the limit for :func:`crowded_anchors`.
+    """
+    crowded = crowded_anchors(docs, symbols, window, gram, crowd)
 
     def run(batches):
         for part in slices(batches):
             values, first = symbols(part["text"])
             doc, tag = part["doc"].to_numpy(), part["tag"].to_numpy()
-            yield from settled_rows(segments(values, first, doc, tag, window, gram))
+            yield from settled_rows(segments(values, first, doc, tag, window, gram, crowded))
 
     return docs.select("text", "doc", "tag").mapInArrow(run, ROWS)
 

@@ -39,7 +39,7 @@ def word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(data, starts, ends), first
 
 
-def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, crowd: int | None = None) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` for every row of ``docs``.
 
     Words are what white space separates.  A word goes if it lies in a window of
@@ -48,10 +48,11 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     the other words, joined by one space.  Null and empty texts have no
     words.  Rows with the same ``doc_id`` count as one document, so a repeated row
     removes nothing from its double.  Other columns are ignored.
+    ``crowd`` only tunes how work is dealt out (see :func:`foodseg.llm.passages.crowded_anchors`).
     """
     half = min_words // 2
     docs = keyed(docs)
-    first_level = materialize(resolve(find_segments(docs, word_symbols, min_words, half)), "substring_dedup")
+    first_level = materialize(resolve(find_segments(docs, word_symbols, min_words, half, crowd)), "substring_dedup")
 
     def extend(batches):
         for part in slices(batches):

@@ -10,13 +10,15 @@ at which two strings count as equal.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foodseg.llm.passages import covered, find_segments, keyed, packed, resolve, unpacked, with_places
-from foodseg.llm.text import BYTE_CODES, binary_column, gather, slices, sums, text_bytes
+from foodseg.llm.text import BYTE_CODES, SLICE_BYTES, binary_column, gather, slices, sums, text_bytes
 from foodseg.session import materialize
 from foodseg.sources.tables import read_table
 
@@ -62,7 +64,28 @@ def suffix_buckets(data: np.ndarray, depth: int) -> np.ndarray:
     return bucket[:n]
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, gram_bytes: int = GRAM_BYTES) -> DataFrame:
+def whole_groups(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.Table]:
+    """Batches sorted by ``k`` as tables of about ``limit`` bytes, none of which ends within a ``k``."""
+    held, size = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if size >= limit:
+            k = batch["k"].to_numpy()
+            end = int(np.searchsorted(k, held[-1]["k"][-1].as_py(), "right"))
+            held.append(batch.slice(0, end))
+            batch = batch.slice(end)
+            if not batch.num_rows:
+                continue
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, gram_bytes: int = GRAM_BYTES, crowd: int | None = None) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary) for every row of ``docs``.
 
     Texts count as UTF-8 bytes.  A byte goes if it lies in a string of ``min_bytes``
@@ -71,9 +94,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, gram_bytes: int
     counts the removed runs and ``kept`` has all other bytes, which may cut characters
     apart.  Null texts are empty.  Rows with the same ``doc_id`` count as one document, so
     a repeated row removes nothing from its double.  Other columns are ignored.
+    ``crowd`` only tunes how work is dealt out (see :func:`foodseg.llm.passages.crowded_anchors`).
     """
     docs = keyed(docs)
-    found = materialize(resolve(find_segments(docs, byte_symbols, min_bytes, gram_bytes)), "suffix_dedup")
+    found = materialize(resolve(find_segments(docs, byte_symbols, min_bytes, gram_bytes, crowd)), "suffix_dedup")
 
     def cut(batches):
         for part in slices(batches):
@@ -91,10 +115,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, gram_bytes: int
             )
 
     def refine(batches):
-        some = [b for b in batches if b.num_rows]
-        if not some:
-            return
-        table = pa.Table.from_batches(some).combine_chunks()
+        for table in whole_groups(batches):
+            yield refined(table.combine_chunks())
+
+    def refined(table):
         data, first = text_bytes(table["content"].chunk(0))
         doc = table["doc"].to_numpy()
         start, n, tag = unpacked(table["at"].to_numpy())
@@ -111,14 +135,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, gram_bytes: int
         begin = np.append(True, (np.diff(later) != 1) | (np.diff(segment[later]) != 0))[: len(later)]
         size = np.diff(np.append(np.flatnonzero(begin), len(later)))
         later = later[begin]
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [pa.array(doc[later]), pa.array(packed(start[later], size, tag[later]))], names=["doc", "at"]
         )
 
     shared = docs.repartition("doc")  # both joins below read this one exchange
     still = with_places(shared, found.where("k IS NOT NULL"), "k")
     contents = still.select("text", "doc", "tag", "places").mapInArrow(cut, "k bigint, doc bigint, at bigint, content binary")
-    edges = contents.repartition("k").mapInArrow(refine, "doc bigint, at bigint")
+    edges = contents.repartition("k").sortWithinPartitions("k").mapInArrow(refine, "doc bigint, at bigint")
     repeats = found.where("k IS NULL").select("doc", "at").unionAll(edges)
 
     def keep(batches):

@@ -18,6 +18,7 @@ from foodseg.llm import (
     bpe,
     decontaminate,
     exact_dedup,
+    passages,
     resample,
     secrets,
     simhash,
@@ -66,29 +67,41 @@ def covered(parts, n: int, seen: set) -> list[bool]:
     return gone
 
 
-def test_repeated_words_are_removed(docs):
+@pytest.mark.parametrize("crowd", [None, 2])
+def test_repeated_words_are_removed(docs, crowd):
     seen, want = set(), {}
     for doc_id, text in in_order():
         parts = WORDS.findall(text or "")
         gone = covered(parts, 20, seen)
         want[doc_id] = (len(parts), sum(gone), " ".join(p for p, g in zip(parts, gone) if not g))
-    got = substring_dedup.remove_repeats(docs).collect()
+    got = substring_dedup.remove_repeats(docs, crowd=crowd).collect()
     assert len(got) == len(corpus())
     assert all(want[r["doc_id"]] == tuple(r)[1:] for r in got)
 
 
-def test_repeated_bytes_are_removed(docs):
+@pytest.mark.parametrize("crowd", [None, 2])
+def test_repeated_bytes_are_removed(docs, crowd):
     seen, want = set(), {}
     for doc_id, text in in_order():
         data = (text or "").encode()
         gone = covered(data, 100, seen)
         runs = len(re.findall("1+", "".join("01"[g] for g in gone)))
         want[doc_id] = (len(data), sum(gone), runs, bytes(b for b, g in zip(data, gone) if not g))
-    got = suffix_dedup.remove_repeats(docs).collect()
+    got = suffix_dedup.remove_repeats(docs, crowd=crowd).collect()
     assert len(got) == len(corpus())
     assert all(want[r["doc_id"]] == (*tuple(r)[1:4], bytes(r["kept"])) for r in got)
 
 
+def test_a_passage_in_many_surroundings_is_dealt_out(spark):
+    """No key of the shuffle has a row for each document that shares the passage."""
+    rng = random.Random(5)
+    passage, *around = ("".join(rng.choices("abcdefgh ", k=120)) for _ in range(3001))
+    texts = [(i, a[:60] + passage + a[60:]) for i, a in enumerate(around)]
+    docs = passages.keyed(spark.createDataFrame(texts, "doc_id BIGINT, text STRING"))
+    rows = passages.find_segments(docs, suffix_dedup.byte_symbols, 100, 32)
+    assert rows.groupBy("k").count().agg(F.max("count")).first()[0] < 300
+
+
 def test_buckets_are_equal_exactly_for_equal_strings():
     data = np.frombuffer(b"abracadabra" * 9 + b"abrac", np.uint8)
     for depth in (3, 8, 20, 37):
@@ -100,6 +113,13 @@ def test_buckets_are_equal_exactly_for_equal_strings():
         )
 
 
+def test_groups_are_kept_whole():
+    k = [1, 1, 2, 2, 2, 2, 2, 3, 4, 4, 5]
+    batches = [pa.RecordBatch.from_pydict({"k": pa.array(k[i : i + 2], pa.int64())}) for i in range(0, len(k), 2)]
+    parts = [t["k"].to_pylist() for t in suffix_dedup.whole_groups(batches, 20)]
+    assert parts == [[1, 1, 2, 2, 2, 2, 2], [3, 4, 4], [5]]
+
+
 def test_near_copies_are_grouped_as_by_comparing_all(docs):
     rows = corpus()
     prints = [int(x) for x in simhash.fingerprints(pa.array([r[1] for r in rows], pa.string()))]
