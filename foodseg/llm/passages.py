@@ -126,6 +126,9 @@ def segments(
         inside = np.arange(a, a + len(anchor)) + window <= first[text + 1]
         new = np.ones(len(anchor), dtype=bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | ~inside[:-1]
+        # A place holds up to 127 windows.  Cut at fixed distances from the anchor, equal passages are cut alike.
+        away = (anchor - place.astype(np.int64)[: len(anchor)]) // 127
+        new[1:] |= away[1:] != away[:-1]
         head = np.flatnonzero(new)
         alone = np.repeat(np.isin(grams[anchor[head]], crowded), np.diff(np.append(head, len(new))))
         new |= alone

@@ -92,6 +92,19 @@ def test_repeated_bytes_are_removed(docs, crowd):
     assert all(want[r["doc_id"]] == (*tuple(r)[1:4], bytes(r["kept"])) for r in got)
 
 
+def test_long_strings_are_removed(spark):
+    """With long windows, an anchor can have more of them than one place holds."""
+    rng = random.Random(7)
+    passage, *around = ("".join(rng.choices("abcdefgh ", k=n)) for n in (900, 500, 500, 500))
+    texts = [(i, a[:250] + passage + a[250:]) for i, a in enumerate(around)]
+    seen, want = set(), {}
+    for i, text in texts:
+        gone = covered(text, 400, seen)
+        want[i] = "".join(c for c, g in zip(text, gone) if not g).encode()
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(texts, "doc_id BIGINT, text STRING"), min_bytes=400)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in got.collect()} == want
+
+
 def test_a_passage_in_many_surroundings_is_dealt_out(spark):
     """No key of the shuffle has a row for each document that shares the passage."""
     rng = random.Random(5)
