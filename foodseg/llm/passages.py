@@ -112,10 +112,12 @@ def segments(
     window: int,
     gram: int,
     crowded: np.ndarray = NO_ANCHORS,
+    wanted: np.ndarray | None = None,
 ) -> Iterator[Found]:
     """Segments of some texts; ``first`` is each text's first symbol (plus their number).
 
     Under ``crowded`` anchors each window is a segment of its own, filed under its own hash.
+    ``wanted`` says for each symbol whether the window from there on counts; by default all do.
     """
     for a in range(0, max(0, int(first[-1]) - window + 1), BLOCK):
         part = symbols[a : a + BLOCK + window - 1]
@@ -124,6 +126,8 @@ def segments(
         anchor = (_least(grams & ~_LOW | place, window - gram + 1) & _LOW).astype(np.int64)
         text = np.searchsorted(first, np.arange(a, a + len(anchor)), "right") - 1
         inside = np.arange(a, a + len(anchor)) + window <= first[text + 1]
+        if wanted is not None:
+            inside &= wanted[a : a + len(anchor)]
         new = np.ones(len(anchor), dtype=bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | ~inside[:-1]
         # A place holds up to 127 windows.  Cut at fixed distances from the anchor, equal passages are cut alike.
@@ -135,6 +139,8 @@ def segments(
         begin = np.flatnonzero(new & inside)
         ends = np.flatnonzero(np.append(new[1:], True) & inside | inside & ~np.append(inside[1:], False))
         content = _both(_both(whole[begin], whole[ends]), (ends - begin).astype(np.uint64))
+        if gram == window:  # the anchor is all of the window, so tell windows apart by another hash
+            content = gram_hashes(part, max(1, window // 2))[begin]
         text, alone, filed = text[begin], alone[begin], grams[anchor[begin]]
         k, c = np.where(alone, whole[begin], filed), np.where(alone, filed, content)
         yield Found(k, c, doc[text], packed(a + begin - first[text], ends - begin + 1, tag[text]))
@@ -225,20 +231,26 @@ def crowded_anchors(docs: DataFrame, symbols: Callable, window: int, gram: int,
     return np.array([r["k"] for r in found], np.int64).view(np.uint64)
 
 
-def find_segments(docs: DataFrame, symbols: Callable, window: int, gram: int, crowd: int | None = None) -> DataFrame:
+def find_segments(
+    docs: DataFrame, symbols: Callable, window: int, gram: int, crowd: int | None = None, still: DataFrame | None = None
+) -> DataFrame:
     """Shuffle-ready segments of all texts; ``symbols`` turns a text column into hashes and text bounds.
 
-    ``crowd`` is the limit for :func:`crowded_anchors`.
+    ``crowd`` is the limit for :func:`crowded_anchors`.  ``still`` has the texts with the ``places``
+    whose windows are to be filed; by default all are.
     """
-    crowded = crowded_anchors(docs, symbols, window, gram, crowd)
+    crowded = crowded_anchors(docs, symbols, window, gram, crowd) if gram < window else NO_ANCHORS
+    chosen = still is not None
 
     def run(batches):
         for part in slices(batches):
             values, first = symbols(part["text"])
             doc, tag = part["doc"].to_numpy(), part["tag"].to_numpy()
-            yield from settled_rows(segments(values, first, doc, tag, window, gram, crowded))
+            wanted = covered(part["places"], tag, first, 1) if chosen else None
+            yield from settled_rows(segments(values, first, doc, tag, window, gram, crowded, wanted))
 
-    return docs.select("text", "doc", "tag").mapInArrow(run, ROWS)
+    texts = docs.select("text", "doc", "tag") if not chosen else still.select("text", "doc", "tag", "places")
+    return texts.mapInArrow(run, ROWS)
 
 
 def with_places(docs: DataFrame, places: DataFrame, *more: str | Column) -> DataFrame:

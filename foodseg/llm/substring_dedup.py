@@ -1,9 +1,10 @@
 """Remove passages of words that an earlier document, or earlier text, already has.
 
-Repeats are found level by level.  Windows of half the wanted length come first;
-only where such a window repeats, in other surroundings, is it worth looking at
+Repeats are found level by level.  Passages are first filed by short windows;
+only where such a window repeats, in other surroundings, are they filed again by
 windows of twice the length, and so on up to the wanted length or until no
-candidates survive.  See :mod:`foodseg.llm.passages` for how windows are filed.
+candidates survive.  Passages that repeat with their surroundings are settled at
+the first level.  See :mod:`foodseg.llm.passages` for how windows are filed.
 """
 
 from __future__ import annotations
@@ -13,24 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodseg.llm.passages import (
-    ROWS,
-    Found,
-    covered,
-    find_segments,
-    gram_hashes,
-    keyed,
-    packed,
-    resolve,
-    settled_rows,
-    unpacked,
-    with_places,
-)
+from foodseg.llm.passages import covered, find_segments, keyed, resolve, with_places
 from foodseg.llm.text import WHITE_SPACE, gather, range_hashes, slices, sums, text_bytes, words
 from foodseg.session import materialize
 from foodseg.sources.tables import read_table
 
 MIN_WORDS = 20
+# The first level has windows of at least this length, and less than twice as long.
+FIRST_WORDS = 10
 
 
 def word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,32 +41,20 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, crowd: int | Non
     removes nothing from its double.  Other columns are ignored.
     ``crowd`` only tunes how work is dealt out (see :func:`foodseg.llm.passages.crowded_anchors`).
     """
-    half = min_words // 2
     docs = keyed(docs)
-    first_level = materialize(resolve(find_segments(docs, word_symbols, min_words, half, crowd)), "substring_dedup")
-
-    def extend(batches):
-        for part in slices(batches):
-            places, tag, doc = part["places"], part["tag"].to_numpy(), part["doc"].to_numpy()
-            symbols, first = word_symbols(part["text"])
-            if len(symbols) < min_words:
-                continue
-            text = np.repeat(np.arange(len(places)), places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            at = places.flatten().to_numpy(zero_copy_only=False)
-            start, n, marked = unpacked(at)
-            own = marked == tag[text]
-            text, start, n = text[own], start[own], n[own]
-            window = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-            text = np.repeat(text, n)
-            place = first[text] + window
-            whole, grams = gram_hashes(symbols, min_words), gram_hashes(symbols, half)
-            rows = Found(whole[place], grams[place], doc[text], packed(window, np.ones_like(window), tag[text]))
-            yield from settled_rows([rows])
-
-    shared = docs.repartition("doc")  # both joins below read this one exchange
-    still = with_places(shared, first_level.where("k IS NOT NULL"))
-    longer = resolve(still.select("text", "doc", "tag", "places").mapInArrow(extend, ROWS)).where("k IS NULL")
-    repeats = first_level.where("k IS NULL").select("doc", "at").unionAll(longer.select("doc", "at"))
+    shared = docs.repartition("doc")  # the last level and the result read this one exchange
+    length = max(1, min_words // 2)
+    while length >= 2 * FIRST_WORDS:
+        length //= 2
+    level = materialize(resolve(find_segments(docs, word_symbols, min_words, length, crowd)), "substring_dedup")
+    repeats = level.where("k IS NULL").select("doc", "at")
+    while length < min_words and not (candidates := level.where("k IS NOT NULL")).isEmpty():
+        length = min(2 * length, min_words)
+        still = with_places(shared, candidates)
+        level = resolve(find_segments(docs, word_symbols, min_words, length, crowd, still))
+        if length < min_words:
+            level = materialize(level, "substring_dedup")
+        repeats = repeats.unionAll(level.where("k IS NULL").select("doc", "at"))
 
     def keep(batches):
         for part in slices(batches):

@@ -67,16 +67,25 @@ def covered(parts, n: int, seen: set) -> list[bool]:
     return gone
 
 
-@pytest.mark.parametrize("crowd", [None, 2])
-def test_repeated_words_are_removed(docs, crowd):
+@pytest.mark.parametrize(("n", "crowd"), [(20, None), (20, 2), (41, None)])
+def test_repeated_words_are_removed(docs, monkeypatch, n, crowd):
+    lengths = []
+
+    def find_segments(docs, symbols, window, gram, *more):
+        lengths.append(gram)
+        return passages.find_segments(docs, symbols, window, gram, *more)
+
+    monkeypatch.setattr(substring_dedup, "find_segments", find_segments)
     seen, want = set(), {}
     for doc_id, text in in_order():
         parts = WORDS.findall(text or "")
-        gone = covered(parts, 20, seen)
+        gone = covered(parts, n, seen)
         want[doc_id] = (len(parts), sum(gone), " ".join(p for p, g in zip(parts, gone) if not g))
-    got = substring_dedup.remove_repeats(docs, crowd=crowd).collect()
+    got = substring_dedup.remove_repeats(docs, n, crowd).collect()
     assert len(got) == len(corpus())
     assert all(want[r["doc_id"]] == tuple(r)[1:] for r in got)
+    levels = {20: [10, 20], 41: [10, 20, 40, 41]}[n]
+    assert lengths == levels or crowd and lengths == levels[:1]  # crowded anchors leave nothing to look at again
 
 
 @pytest.mark.parametrize("crowd", [None, 2])
