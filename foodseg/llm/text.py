@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -109,3 +110,37 @@ def words(
     last[inside - 1] = ~space[inside - 1]
     starts = np.flatnonzero(first)
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word; words are in order and don't overlap.
+
+    Works on a block of the text at a time, so memory doesn't grow with its length.
+    """
+    out = np.empty(len(starts), dtype=np.uint64)
+    long = ends - starts > 1 << 16
+    for i in np.flatnonzero(long):
+        out[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    others = np.flatnonzero(~long)
+    starts, ends = starts[others], ends[others]
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + SLICE_BYTES, SLICE_BYTES))
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            at = starts[a]
+            out[others[a:b]] = range_hashes(data[at : ends[b - 1]], starts[a:b] - at, ends[a:b] - at)
+    return out
+
+
+def counted(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many places are ``marked`` between successive ``offsets``."""
+    out = np.zeros(len(offsets) - 1, dtype=np.int64)
+    filled = offsets[1:] > offsets[:-1]
+    if filled.any():
+        out[filled] = np.add.reduceat(marked, offsets[:-1][filled], dtype=np.int64)
+    return out
+
+
+def distinct(text: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """Number of distinct ``hashes`` in each of ``n`` texts; ``text`` says which one each belongs to."""
+    _, first = np.unique(mixed(hashes + text.astype(np.uint64) * np.uint64(_BASE)), return_index=True)
+    return np.bincount(text[first], minlength=n)
