@@ -13,6 +13,7 @@ from foodseg.operators import silhouette as sil
 from foodseg.operators.features import prepare
 from foodseg.plans.publish import LabelStore, RunRecord
 from foodseg.session import materialize
+from foodseg.sources.commits import Conflict
 from foodseg.sources.tables import FEATURES
 
 log = logging.getLogger(__name__)
@@ -35,10 +36,13 @@ def run_segmentation(
     line_no, is staged, diffed against the latest published snapshot and
     published atomically; the run log records each step.  If anything fails
     the run is logged as failed and the previous snapshot stays published.
+    The number of a published run can't be used again.
     Returns ``line_no, prediction`` of every kept line.
     """
     started = dt.datetime.now(dt.timezone.utc).isoformat()
-    record = RunRecord(run_id, "staged", started, None, k, "squaredEuclidean", seed, feature_set)
+    if store.runs().get(run_id, {}).get("status") == "published":
+        raise ValueError(f"run {run_id} is published already; a new run needs a new number")
+    record = RunRecord(run_id, "staged", started, None, k, "squaredEuclidean", seed, feature_set, features)
     store.log(record)
     try:
         p = prepare(catalog, features, ["line_no"])
@@ -60,6 +64,8 @@ def run_segmentation(
         rows = labelled.select(F.col("line_no").alias("pos"), "line_no", "prediction")
         published = store.publish(record, rows)
         z.unpersist()
+    except Conflict:  # another run was published meanwhile; this one can still be resumed
+        raise
     except Exception:
         store.log(RunRecord(**{**record.__dict__, "status": "failed"}))
         raise

@@ -12,6 +12,35 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+# Folders that this process wrote.  Nothing else is ever removed.
+_written: set[str] = set()
+
+
+def mark_written(path: str) -> None:
+    """Remember that this process wrote the folder ``path``, so that it may remove it later."""
+    _written.add(path)
+
+
+def move_written(spark: SparkSession, path: str, target: str) -> bool:
+    """Rename a folder; what this process wrote is still its own under the new name."""
+    fs, source = fs_path(spark, path)
+    if not fs.rename(source, fs_path(spark, target)[1]):
+        return False
+    if path in _written:
+        _written.remove(path)
+        _written.add(target)
+    return True
+
+
+def remove_written(spark: SparkSession, path: str) -> bool:
+    """Remove the folder ``path`` if this process wrote it; says whether it is gone."""
+    fs, target = fs_path(spark, path)
+    if path in _written:
+        fs.delete(target, True)
+        _written.remove(path)
+    return not fs.exists(target)
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables this library writes between stages.
 

@@ -78,8 +78,21 @@ def test_seventy_labels_are_scored(spark):
 def test_clusters_do_not_depend_on_the_partitioning(spark):
     rows = [(i, float(i * 37 % 101), float(i * i % 89)) for i in range(600)]
     df = spark.createDataFrame(rows, "line_no BIGINT, a DOUBLE, b DOUBLE")
-    fits = [km.fit(km.persist(df.repartition(n)), ["a", "b"], k=4).centres for n in (1, 2, 8)]
-    assert fits[1] == [pytest.approx(c) for c in fits[0]] and fits[2] == [pytest.approx(c) for c in fits[0]]
+    fits = []
+    for n in (1, 7, 64):
+        dealt = km.persist(df.repartition(n))
+        assert dealt.rdd.getNumPartitions() == n
+        fits.append(km.fit_seeds(dealt, ["a", "b"], k=4, seeds=[1, 2, 42]))
+    for one, seven, many in zip(*fits):
+        assert one.sizes() == seven.sizes() == many.sizes() and 0 not in one.sizes()
+        assert seven.centres == [pytest.approx(c) for c in one.centres] == many.centres
+
+
+def test_fits_of_several_seeds_equal_single_fits(spark):
+    rows = [(i, float(i * 37 % 101), float(i * i % 89)) for i in range(300)]
+    df = spark.createDataFrame(rows, "line_no BIGINT, a DOUBLE, b DOUBLE")
+    for seed, got in zip((3, 4), km.fit_seeds(df, ["a", "b"], k=3, seeds=[3, 4])):
+        assert got.centres == [pytest.approx(c) for c in km.fit(df, ["a", "b"], k=3, seed=seed).centres]
 
 
 def test_a_clean_catalog_has_an_empty_quarantine(spark, sf001):
