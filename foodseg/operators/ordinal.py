@@ -11,7 +11,7 @@ the same partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,28 @@ def with_row_num(
     return joined.select(*df.columns, row_num)
 
 
+def with_next(df: DataFrame, group_cols: list[str], order_col: str, name: str) -> DataFrame:
+    """``df`` plus ``name``: the next larger ``order_col`` of the same group, NULL for its last row.
+
+    ``order_col`` must be unique within a group.  Rows are dealt out by ranges of both, so a group of any size is
+    spread over many tasks.  Where it goes on in the next range, the first row of that range is the next one:
+    one small row per partition, which is sent to all tasks.
+    """
+    keys = [*group_cols, order_col]
+    dealt = df.repartitionByRange(*map(F.col, keys)).sortWithinPartitions(*keys)
+    tagged = materialize(dealt.withColumn("_pid", F.spark_partition_id()), "next_tagged")
+    first = F.struct(*keys)
+    firsts = sorted(tagged.groupBy("_pid").agg(F.min(first).alias("_first")).collect(), key=lambda r: r["_pid"])
+    after = [(r["_pid"], following["_first"]) for r, following in zip(firsts, firsts[1:])]
+    schema = T.StructType([T.StructField("_pid", T.IntegerType()), T.StructField("_after", tagged.select(first).schema[0].dataType)])
+    joined = tagged.join(F.broadcast(df.sparkSession.createDataFrame(after, schema)), "_pid", "left")
+    same = F.lit(True)
+    for c in group_cols:
+        same = same & F.col(f"_after.{c}").eqNullSafe(F.col(c))
+    within = F.lead(order_col).over(Window.partitionBy("_pid", *group_cols).orderBy(order_col))
+    return joined.select(*df.columns, F.coalesce(within, F.when(same, F.col(f"_after.{order_col}"))).alias(name))
+
+
 def pair_by_position(
     old: DataFrame, new: DataFrame, key: str = "row_num", value: str = "prediction"
 ) -> DataFrame:

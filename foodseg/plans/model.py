@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foodseg.functions.vectors import filled, min_sq_dist, norm
+from foodseg.functions.vectors import argmin, filled, min_sq_dist, norm
 from foodseg.operators import kmeans as km
 from foodseg.operators import silhouette as sil
 from foodseg.operators.features import check_numeric, has_infinite
@@ -330,6 +330,21 @@ def kmeans_k_search(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: i
     return spark.createDataFrame(rows, schema)
 
 
+def segment_confidence(
+    spark: SparkSession, data_dir: str, k: int = 3, seeds: tuple[int, ...] = (1, 2, 3, 4, 5)
+) -> DataFrame:
+    """How far each line's segment depends on the seed: its labels under several seeds, the most frequent one and its votes."""
+    _, z = _scaled_catalog(spark, data_dir)
+    fits = km.fit_seeds(z, ZCOLS, k, list(seeds))
+    z.unpersist()
+    cols = [F.col(c) for c in ZCOLS]
+    labelled = z.select("line_no", F.array(*(km.assign(cols, fit.centres) for fit in fits)).alias("labels"))
+    votes = [F.size(F.filter("labels", lambda x, i=i: x == i)) for i in range(k)]
+    return labelled.select(
+        "line_no", "labels", argmin([-v for v in votes]).cast("int").alias("prediction"), F.greatest(*votes).alias("votes")
+    )
+
+
 def _run_tables(spark: SparkSession, data_dir: str):
     return (
         tables.label_runs(spark, data_dir),

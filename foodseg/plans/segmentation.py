@@ -5,20 +5,50 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foodseg.operators import kmeans as km
 from foodseg.operators import silhouette as sil
-from foodseg.operators.features import prepare
+from foodseg.operators.deltas import change_versions, export_versions
+from foodseg.operators.features import feature_set_columns, prepare
 from foodseg.plans.publish import LabelStore, RunRecord
-from foodseg.session import materialize
+from foodseg.session import materialize, new_work_dir
+from foodseg.sources import tables
 from foodseg.sources.commits import Conflict
 from foodseg.sources.tables import FEATURES
 
 log = logging.getLogger(__name__)
 
 
+def new_products(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Products that came with ``changes`` and are still there: their current values, for codes that ``catalog`` lacks."""
+    versions = export_versions(catalog).unionByName(change_versions(changes))
+    found = versions.groupBy("code").agg(F.max("v").alias("v"), F.min("v.is_change").alias("new"))
+    return found.where("new = 1 AND v.is_delete = 0").select("code", "v.*")
+
+
+def publish_run_with_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish a run together with its model, then label later products from the stored run instead of refitting.
+
+    One row per cluster, as read back from the store: its centre, the scales, its lines and the new
+    products that fall to it.  New products with an infinite feature are left out.
+    """
+    catalog = tables.food_products(spark, data_dir)
+    features = feature_set_columns(tables.feature_sets(spark, data_dir), "default")
+    store = LabelStore(spark, target or new_work_dir(spark, "label_store"))
+    run_segmentation(catalog, store, max(store.runs(), default=0) + 1, features=features)
+
+    run = store.current_run()
+    model = store.model(run)
+    lines = dict(store.read_published(run).groupBy("prediction").count().collect())
+    later = new_products(catalog, tables.product_deltas(spark, data_dir)).where(~model.has_infinite())
+    new = dict(later.groupBy(model.predict().alias("prediction")).count().collect())
+    rows = [(i, centre, model.scales, lines.get(i, 0), new.get(i, 0)) for i, centre in sorted(model.centres.items())]
+    schema = "cluster INT, centre ARRAY<DOUBLE>, scales ARRAY<DOUBLE>, lines BIGINT, new_products BIGINT"
+    return spark.createDataFrame(rows, schema)
+
+
 def run_segmentation(
     catalog: DataFrame,
     store: LabelStore,

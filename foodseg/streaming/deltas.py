@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foodseg.functions.vectors import any_of, is_infinite
-from foodseg.operators.deltas import PAYLOAD, change_versions, export_versions, merge_versions
+from foodseg.operators.deltas import change_versions, export_versions, live, winners
 from foodseg.operators.runs import RunModel
+from foodseg.sources.commits import Conflict, VersionedTable
 from foodseg.sources.tables import FEATURES, NUTRIENTS
 from foodseg.streaming.epochs import EpochTable, new_messages, run_to_end
 
 VERSION_SCHEMA = (
     "code STRING, v STRUCT<last_modified_t: BIGINT, is_change: INT, batch_id: INT, is_delete: INT, "
-    "line_no: BIGINT, source: STRING, product_name: STRING, "
+    "line_no: BIGINT, exported_at: TIMESTAMP, op: STRING, editor: STRING, source: STRING, product_name: STRING, "
     + ", ".join(f"{c}: DOUBLE" for c in NUTRIENTS)
     + ">"
 )
-CATALOG_COLUMNS = ["code", "last_modified_t", "source", *PAYLOAD]
 LABEL_SCHEMA = "batch_id INT, code STRING, last_modified_t BIGINT, prediction INT"
 COUNT_SCHEMA = "day DATE, prediction INT, changes BIGINT"
 MAX_SCHEMA = "batch_id INT, max_event BIGINT"
@@ -38,41 +38,53 @@ QUARANTINE_SCHEMA = "batch_id INT, code STRING, last_modified_t BIGINT, reason S
 SECONDS_PER_DAY = 86_400
 
 
-def _winners(versions: DataFrame) -> DataFrame:
-    """Winning version per code, deletes included, so a later stale upsert cannot revive a code."""
-    return versions.groupBy("code").agg(F.max("v").alias("v"))
+def _change_log(spark: SparkSession, state_root: str) -> EpochTable:
+    return EpochTable(spark, f"{state_root}/changes", VERSION_SCHEMA)
 
 
-def _catalog_versions(catalog: DataFrame, state_root: str, upto: int | None = None) -> DataFrame:
-    """Winning version per code: the latest base (or the export) merged with the change log since."""
+def catalog_versions(catalog: DataFrame, state_root: str, upto: int | None = None) -> DataFrame:
+    """``code, v``: winning version per code, deletes included, from the current base and the change log since.
+
+    Without a base yet, ``catalog``, the export the stream started from, takes its place.
+    """
     spark = catalog.sparkSession
-    log = EpochTable(spark, f"{state_root}/changes", VERSION_SCHEMA)
-    bases = EpochTable(spark, f"{state_root}/base", VERSION_SCHEMA)
-    base = bases.latest(before=None if upto is None else upto + 1)
-    start, rows = base if base is not None else (None, _winners(export_versions(catalog)))
-    return _winners(rows.unionByName(log.read(upto=upto, after=start)))
+    bases = VersionedTable(spark, f"{state_root}/base")
+    current = bases.current()
+    rows = bases.read(current) if current else winners(export_versions(catalog))
+    return winners(rows.unionByName(_change_log(spark, state_root).read(upto=upto, after=current["epoch"] if current else None)))
 
 
 def read_streamed_catalog(catalog: DataFrame, state_root: str) -> DataFrame:
-    """The current catalog kept by :func:`stream_delta_upsert` under ``state_root``.
+    """The current catalog kept by :func:`stream_delta_upsert` under ``state_root``."""
+    return live(catalog_versions(catalog, state_root))
 
-    ``catalog`` is the export the stream started from; it is read only until
-    the first compaction has folded it into a base version.
-    """
-    return merge_versions(_catalog_versions(catalog, state_root)).select(*CATALOG_COLUMNS)
 
+def compact_streamed_catalog(catalog: DataFrame, state_root: str, epoch: int, keep: int = 1) -> DataFrame:
+    """Fold the change log up to ``epoch`` into a new base of the catalog, and return that base (``code, v``).
 
-def compact_streamed_catalog(catalog: DataFrame, state_root: str, epoch: int) -> None:
-    """Fold the change log up to ``epoch`` into a new base version (once per epoch)."""
-    bases = EpochTable(catalog.sparkSession, f"{state_root}/base", VERSION_SCHEMA)
-    if not bases.has(epoch):
-        bases.write(epoch, _catalog_versions(catalog, state_root, upto=epoch))
+    The new base is written beside the old one.  Readers and later merges switch to it in one step, and only then is
+    what it replaces removed: bases but for the last ``keep`` replaced ones, and the part of the log that
+    no base left needs.  So who has just opened the catalog can finish.  Folding an epoch
+    again changes nothing.  Data written by an earlier process is never removed; it is just not read any more.
+    """
+    spark = catalog.sparkSession
+    bases = VersionedTable(spark, f"{state_root}/base")
+    current = bases.current()
+    if current is None or current["epoch"] < epoch:
+        try:
+            current = bases.replace(catalog_versions(catalog, state_root, upto=epoch), current, epoch=epoch)
+        except Conflict:  # someone else has folded the log
+            current = bases.current()
+    bases.remove_replaced(keep)
+    needed = [v["epoch"] for v in bases.log.entries()][-1 - keep :]
+    if len(needed) > keep:
+        _change_log(spark, state_root).remove(upto=needed[0])
+    return bases.read(current)
 
 
 def apply_messages(messages: DataFrame, epoch: int, catalog: DataFrame, state_root: str, compact_every: int) -> None:
     """Update the streamed catalog under ``state_root`` with the messages of one epoch."""
-    log = EpochTable(catalog.sparkSession, f"{state_root}/changes", VERSION_SCHEMA)
-    log.write(epoch, _winners(change_versions(messages)))
+    _change_log(catalog.sparkSession, state_root).write(epoch, winners(change_versions(messages)))
     if (epoch + 1) % compact_every == 0:
         compact_streamed_catalog(catalog, state_root, epoch)
 

@@ -4,8 +4,7 @@ Spark replays an epoch after a failure with the same data and epoch id.  Each
 epoch's output goes to its own folder, ``<root>/<epoch>-<token>-<label>``, and counts
 as written once the folder holds ``_SUCCESS``.  An epoch that already has a
 complete folder is skipped on replay; a half-written folder is never read.
-So a restarted query neither loses nor repeats output rows, without deleting
-anything it finds.
+So a restarted query neither loses nor repeats output rows.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foodseg.session import fs_path
+from foodseg.session import fs_path, mark_written, remove_written
 
 
 class EpochTable:
@@ -55,7 +54,15 @@ class EpochTable:
         """Write one epoch's rows unless that epoch is already complete."""
         if self.has(epoch):
             return
-        df.write.parquet(f"{self.root}/{epoch:012d}-{uuid.uuid4().hex}-{label}")
+        path = f"{self.root}/{epoch:012d}-{uuid.uuid4().hex}-{label}"
+        df.write.parquet(path)
+        mark_written(path)
+
+    def remove(self, upto: int) -> None:
+        """Remove all epochs up to ``upto`` that this process wrote."""
+        for epoch, names in self._folders().items():
+            for name in names if epoch <= upto else ():
+                remove_written(self.spark, f"{self.root}/{name}")
 
     def paths(
         self, upto: int | None = None, after: int | None = None, labelled: Callable[[str], bool] = lambda label: True

@@ -150,7 +150,8 @@ def test_stream_upsert_survives_a_restart(spark, tmp_path, compact_every):
     again = sd.stream_delta_upsert(_stream(spark, feed), cat, state, ckpt, compact_every)
     assert _as_set(again) == _as_set(final)
     if compact_every == 2:
-        assert len([n for n in os.listdir(os.path.join(state, "base")) if not n.startswith(".")]) == 3
+        versions, data = (os.listdir(os.path.join(state, "base", n)) for n in ("versions", "data"))
+        assert len([n for n in versions if n.isdigit()]) == 3 and len(data) == 2  # a replaced base stays for its readers
     sd.compact_streamed_catalog(cat, state, 5)
     assert _as_set(sd.read_streamed_catalog(cat, state)) == _as_set(final)
 
