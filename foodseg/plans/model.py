@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foodseg.functions.vectors import argmin, filled, min_sq_dist, norm
+from foodseg.functions.vectors import filled, min_sq_dist, norm
 from foodseg.operators import kmeans as km
 from foodseg.operators import silhouette as sil
 from foodseg.operators.features import check_numeric, has_infinite
@@ -338,10 +338,13 @@ def segment_confidence(
     fits = km.fit_seeds(z, ZCOLS, k, list(seeds))
     z.unpersist()
     cols = [F.col(c) for c in ZCOLS]
-    labelled = z.select("line_no", F.array(*(km.assign(cols, fit.centres) for fit in fits)).alias("labels"))
-    votes = [F.size(F.filter("labels", lambda x, i=i: x == i)) for i in range(k)]
-    return labelled.select(
-        "line_no", "labels", argmin([-v for v in votes]).cast("int").alias("prediction"), F.greatest(*votes).alias("votes")
+    labelled = z.select("line_no", *(km.assign(cols, fit.centres).alias(f"l{i}") for i, fit in enumerate(fits)))
+    labels = [F.col(f"l{i}") for i in range(len(fits))]
+    votes = F.array(*(sum((x == label).cast("int") for x in labels) for label in range(k)))
+    counted = labelled.select("line_no", F.array(*labels).alias("labels"), votes.alias("_votes"))
+    most = F.array_max("_votes")
+    return counted.select(
+        "line_no", "labels", (F.array_position("_votes", most) - 1).cast("int").alias("prediction"), most.alias("votes")
     )
 
 
