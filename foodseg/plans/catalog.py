@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from foodseg.functions.vectors import all_of, any_of, finite_or_null, is_finite, is_infinite, is_missing
 from foodseg.operators import quality
 from foodseg.operators.dedup import copy_groups, latest_by, row_digest
-from foodseg.operators.features import check_numeric, feature_set_columns
+from foodseg.operators.features import check_numeric, feature_set_columns, scaler_fit
+from foodseg.operators.neighbours import nearest_better
 from foodseg.operators.runs import canonical_map, latest_published_run_id
-from foodseg.session import bounded_broadcast, new_work_dir, replace_table
+from foodseg.session import bounded_broadcast, materialize, new_work_dir, replace_table
 from foodseg.sources import tables
 from foodseg.sources.tables import FEATURES, NUTRIENTS
 
@@ -348,17 +349,21 @@ def segment_transition_by_grade(spark: SparkSession, data_dir: str, old_run: int
     return counts.withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("grade")))
 
 
+def _tags(column: str) -> Column:
+    """The different tags of a comma-separated text column, without regard to case and outer spaces."""
+    # Spaces around every comma and at both ends become a plain comma, so the
+    # split parts come out trimmed; empty parts are then dropped.
+    text = F.lower(F.regexp_replace(F.coalesce(F.col(column), F.lit("")), r"\s*,\s*|^\s+|\s+$", ","))
+    return F.array_distinct(F.array_remove(F.split(text, ","), ""))
+
+
 def _tag_share(lab: DataFrame, column: str, name: str) -> DataFrame:
     """Lines per (cluster, tag) of a comma-separated text column, and their share of the cluster.
 
     The lines of each cluster are counted apart, one small row per cluster.
     """
-    # Spaces around every comma and at both ends become a plain comma, so the
-    # split parts come out trimmed; empty parts are then dropped.
-    text = F.lower(F.regexp_replace(F.coalesce(F.col(column), F.lit("")), r"\s*,\s*|^\s+|\s+$", ","))
-    tags = F.array_distinct(F.array_remove(F.split(text, ","), ""))
     counts = (
-        lab.select("cluster", F.explode(tags).alias(name)).groupBy("cluster", name).agg(F.count(F.lit(1)).alias("lines"))
+        lab.select("cluster", F.explode(_tags(column)).alias(name)).groupBy("cluster", name).agg(F.count(F.lit(1)).alias("lines"))
     )
     totals = lab.groupBy(F.col("cluster").alias("_cluster")).agg(F.count(F.lit(1)).alias("_total"))
     return counts.join(F.broadcast(totals), F.col("cluster").eqNullSafe(F.col("_cluster"))).select(
@@ -414,6 +419,30 @@ def publish_segment_lookup(spark: SparkSession, data_dir: str, target: str | Non
     return spark.read.parquet(target)
 
 
+def healthier_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product about the most similar one of a shared category that has a better nutrition grade.
+
+    Products are compared by their six features, each divided by its deviation.  Those with a missing or infinite
+    feature, without a grade from a to e or without a category are left out.
+    """
+    columns = ["nutriscore_grade", "categories", *FEATURES]
+    current = latest_by(_fp(spark, data_dir), "code", ["last_modified_t", "line_no"], columns)
+    products = current.select("code", _grade().alias("grade"), _tags("categories").alias("tags"), *FEATURES).where(
+        F.col("grade").isin(*"abcde") & (F.size("tags") > 0) & all_of([is_finite(c) for c in FEATURES])
+    )
+    products = materialize(products, "graded_products")
+    if products.isEmpty():
+        return products.selectExpr("code", "grade", "code alternative_code", "grade alternative_grade", "0D distance")
+    scaler = scaler_fit(products, FEATURES)
+    points = [c.alias(f"z{i}") for i, c in enumerate(scaler.scaled())]
+    scaled = products.select("code", F.ascii("grade").alias("rank"), "tags", *points)
+    found = nearest_better(scaled, "code", "rank", "tags", [f"z{i}" for i in range(len(FEATURES))])
+    better = products.select(F.col("code").alias("nearest"), F.col("grade").alias("alternative_grade"))
+    return found.join(products.select("code", "grade"), "code").join(better, "nearest").select(
+        "code", "grade", F.col("nearest").alias("alternative_code"), "alternative_grade", "distance"
+    )
+
+
 def energy_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose two energy values disagree, with the likely unit error.
 
