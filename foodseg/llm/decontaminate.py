@@ -4,24 +4,32 @@ Each task turns its slice of the documents into a suffix array over words and
 looks up every suffix of the benchmark in it by binary search.  Suffixes that
 leave the benchmark's word pairs before a match is long enough are not put into
 the array.  A match counts if it has ``window`` words, or all words of a shorter
-item.  The benchmark is dealt in blocks of bounded size, one after the other.
+item.  Tasks also prepare the benchmark, in blocks of bounded size in the shared work folder, of
+which a search holds one at a time.  Passages that many items share are searched once.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodseg.llm.text import LOWER, NOT_ALPHANUMERIC, range_hashes, slices, sums, text_bytes, words
+from foodseg.llm.files import shared_file
+from foodseg.llm.text import LOWER, NOT_ALPHANUMERIC, slices, sums, text_bytes, word_hashes, words
+from foodseg.session import new_work_dir
 from foodseg.sources.tables import read_table
 
 WINDOW = 13
 
+# Stands for a missing item_id.
+NO_ID = np.iinfo(np.int64).min
+
 # Benchmark words in one block, which every task holds in memory.
 BLOCK_WORDS = 2_000_000
 
@@ -31,14 +39,14 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     data = LOWER[data]
     starts, ends, first = words(data, offsets, NOT_ALPHANUMERIC)
-    return range_hashes(data, starts, ends), first
+    return word_hashes(data, starts, ends), first
 
 
 @dataclass
 class Block:
     """Some benchmark items: their words as ids from 1 up, end to end, with a 0 after each item."""
 
-    item_ids: list
+    item_ids: np.ndarray
     words: np.ndarray
     item: np.ndarray  # place in item_ids, for each word
     vocabulary: np.ndarray
@@ -50,6 +58,7 @@ class Block:
         vocabulary, ids = np.unique(hashes, return_inverse=True)
         ids = np.insert(ids + 1, first[1:], 0)
         item = np.repeat(np.arange(len(texts)), np.diff(first) + 1)
+        item_ids = np.array([NO_ID if i is None else i for i in item_ids], dtype=np.int64)
         return cls(item_ids, ids, item, vocabulary, np.unique(_pairs(ids)))
 
     def suffixes(self, window: int) -> dict[int, np.ndarray]:
@@ -79,7 +88,10 @@ def _ordered(ids: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 
 
 def matches(hashes: np.ndarray, first: np.ndarray, block: Block, window: int):
-    """Every verbatim match: place in the documents' words, place in the block's words, words needed."""
+    """For each length that a match may need: places in the documents' words, the passage at each, that length.
+
+    With them come all places of the passages in the block's words, passage by passage, and where each passage begins there.
+    """
     at, there = _known(hashes, block.vocabulary)
     ids = np.insert(np.where(there, at + 1, 0), first[1:], 0)  # a 0 ends each document
     linked = np.append(_known(_pairs(ids), block.pairs)[1] & (ids[:-1] > 0) & (ids[1:] > 0), False)
@@ -93,45 +105,62 @@ def matches(hashes: np.ndarray, first: np.ndarray, block: Block, window: int):
         keys = _ordered(ids, shard, length)
         order = np.argsort(keys, kind="stable")
         keys, shard = keys[order], shard[order]  # the suffix array, and what it is searched by
-        wanted = _ordered(block.words, tests, length)
+        wanted, passage = np.unique(_ordered(block.words, tests, length), return_inverse=True)
         low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
         n = high - low
         found = shard[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        yield found - back[found], np.repeat(tests, n), length
-
-
-def item_blocks(items: DataFrame, block_words: int = BLOCK_WORDS) -> list[Broadcast]:
-    """All benchmark items in blocks of about ``block_words`` words, each shared with every task."""
-    context = items.sparkSession.sparkContext
-    blocks, ids, texts, held = [], [], [], 0
-    for row in items.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
-        ids.append(row["item_id"])
-        texts.append(row["text"])
-        held += len(row["text"]) // 2
-        if held >= block_words:
-            blocks.append(context.broadcast(Block.of(ids, texts)))
-            ids, texts, held = [], [], 0
-    if ids:
-        blocks.append(context.broadcast(Block.of(ids, texts)))
-    return blocks
-
-
-def search(texts: pa.Array, blocks: list[Broadcast], window: int) -> tuple:
-    """For some texts: where each begins among their words, which words are hit, the items matched, the longest match."""
+        bounds = np.searchsorted(np.sort(passage), np.arange(len(wanted) + 1))
+        yield found - back[found], np.repeat(np.arange(len(wanted)), n), length, tests[np.argsort(passage, kind="stable")], bounds
+
+
+def item_blocks(items: DataFrame, block_words: int = BLOCK_WORDS) -> list[str]:
+    """All benchmark items in files of about ``block_words`` words each, built and written by tasks; returns their paths."""
+    folder = new_work_dir(items.sparkSession, "benchmark_blocks")
+
+    def build(batches):
+        for part in slices(batches, limit=6 * block_words):  # a word and its blank take about six bytes
+            block = Block.of(part["item_id"].to_pylist(), part["text"].to_pylist())
+            files, root = shared_file(folder)
+            files.create_dir(root, recursive=True)
+            name = f"{uuid.uuid4().hex}.block"
+            with files.open_output_stream(f"{root}/{name}") as out:
+                out.write(pickle.dumps(block))
+            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"]})
+
+    built = items.select("item_id", "text").where("text IS NOT NULL").mapInArrow(build, "path string")
+    return [r["path"] for r in built.collect()]  # one small row per block
+
+
+@lru_cache(maxsize=1)
+def _load(path: str) -> Block:
+    files, name = shared_file(path)
+    with files.open_input_file(name) as file:
+        return pickle.loads(file.read())
+
+
+def search(texts: pa.Array, blocks: list[str], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
+    """For some texts: where each begins among their words, which words are hit, the longest match, the ids of the items met."""
     hashes, first = hashed_words(texts)
     edge = np.zeros(len(hashes) + 1, dtype=np.int64)
-    found: list[set] = [set() for _ in texts]
-    longest = np.zeros(len(texts), dtype=np.int64)
-    for block in blocks:
-        block = block.value
-        for place, test, length in matches(hashes, first, block, window):
+    longest, met = np.zeros(len(texts), dtype=np.int64), [np.empty(0, np.int64) for _ in texts]
+    for path in blocks:
+        block = _load(path)
+        for place, passage, length, tests, bounds in matches(hashes, first, block, window):
             np.add.at(edge, place, 1)
             np.add.at(edge, place + length, -1)
             doc = np.searchsorted(first, place, "right") - 1
-            for d, i in np.unique(np.stack([doc, block.item[test]]), axis=1).T.tolist():
-                found[d].add(block.item_ids[i])
-            np.maximum.at(longest, doc, _lengths(place, test, length))
-    return first, np.cumsum(edge[:-1]) > 0, found, longest
+            np.maximum.at(longest, doc, _lengths(place, doc, passage, length, tests, bounds))
+            pairs = np.unique(np.stack([doc, passage]), axis=1)
+            for d, own in zip(*_grouped(*pairs)):
+                items = np.concatenate([block.item[tests[bounds[p] : bounds[p + 1]]] for p in own])
+                met[d] = np.union1d(met[d], block.item_ids[items])
+    return first, np.cumsum(edge[:-1]) > 0, longest, met
+
+
+def _grouped(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each of the sorted ``keys`` once, with its values."""
+    found, begin = np.unique(keys, return_index=True)
+    return found, np.split(values, begin[1:]) if len(found) else []
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -147,7 +176,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block
 
     def run(batches):
         for part in slices(batches):
-            first, hit, found, longest = search(part["text"], blocks, window)
+            first, hit, longest, met = search(part["text"], blocks, window)
+            items = np.concatenate([np.empty(0, np.int64), *met])
             change = np.diff(np.concatenate(([0], hit.astype(np.int8), [0])))
             spans: list[list] = [[] for _ in range(part.num_rows)]
             for a, b in zip(np.flatnonzero(change == 1), np.flatnonzero(change == -1)):
@@ -161,7 +191,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block
                     part["doc_id"],
                     pa.array(np.diff(first)),
                     pa.array(sums(hit, first)),
-                    pa.array([list(x) for x in found], pa.list_(pa.int64())),
+                    pa.ListArray.from_arrays(
+                        np.cumsum([0, *map(len, met)]).astype(np.int32), pa.array(items, mask=items == NO_ID)
+                    ),
                     pa.array(longest),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 ],
@@ -175,13 +207,25 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, block
     )
 
 
-def _lengths(place: np.ndarray, test: np.ndarray, length: int) -> np.ndarray:
-    """Words of the longest match that begins at each pair, from pairs that continue one another."""
-    order = np.lexsort((place, place - test))
-    place, test = place[order], test[order]
-    breaks = np.flatnonzero(np.append((np.diff(place) != 1) | (np.diff(test) != 1), True)) if len(place) else place
+def _lengths(
+    place: np.ndarray, doc: np.ndarray, passage: np.ndarray, length: int, tests: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """Words of the longest match that ends with the passage at each place, from passages that continue one another.
+
+    A document may have a passage that thousands of items share.  So only the places in the block that go on from
+    the place before are kept, and never all pairs.
+    """
+    order = np.argsort(place, kind="stable")
     out = np.empty(len(place), dtype=np.int64)
-    out[order] = length + breaks[np.searchsorted(breaks, np.arange(len(place)))] - np.arange(len(place))
+    last, before, run = (-2, -2), tests[:0], tests[:0]
+    for i, here, own, p in zip(order.tolist(), place[order].tolist(), doc[order].tolist(), passage[order].tolist()):
+        now = tests[bounds[p] : bounds[p + 1]]
+        if last == (here - 1, own):
+            at = np.minimum(np.searchsorted(before, now - 1), len(before) - 1)
+            run = np.where(before[at] == now - 1, run[at] + 1, length)
+        else:
+            run = np.full(len(now), length)
+        out[i], before, last = run.max(), now, (here, own)
     return out
 
 

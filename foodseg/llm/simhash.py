@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foodseg.llm.components import components
-from foodseg.llm.rows import keep_decided
+from foodseg.llm.rows import join_uneven, keep_decided
 from foodseg.llm.text import LOWER, WHITE_SPACE, slices, text_bytes, words
 from foodseg.session import materialize
 from foodseg.sources.tables import read_table
@@ -26,6 +26,9 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
 
+# Shingles hashed at once, which bounds memory whatever the length of a text.
+SHINGLES_AT_ONCE = 1 << 18
+
 # Groups of fingerprints up to this size are compared directly; larger ones are split by further masks.
 DIRECT = 32
 
@@ -43,25 +46,27 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     data, offsets = text_bytes(texts)
     starts, ends, first = words(data, offsets, WHITE_SPACE)
     # Words end to end with one space after each: a shingle is then one range of bytes.
-    space = WHITE_SPACE[data]
     size = ends - starts
     at = np.cumsum(size + 1) - size - 1
-    text = np.full(int((size + 1).sum()), 0x20, dtype=np.uint8)
-    kept = np.arange(int(size.sum())) + np.repeat(np.arange(len(size)), size)
-    text[kept] = LOWER[data[~space]]
+    letter = np.ones(int((size + 1).sum()), dtype=bool)
+    letter[at + size] = False
+    text = np.full(len(letter), 0x20, dtype=np.uint8)
+    text[letter] = LOWER[data[~WHITE_SPACE[data]]]
     n_words = np.diff(first)
     n = np.where(n_words >= shingle_words, n_words - shingle_words + 1, np.minimum(n_words, 1))
-    shingle = np.repeat(first[:-1] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    last = np.minimum(shingle + shingle_words, np.repeat(first[1:], n)) - 1
-    raw, digest = text.tobytes(), xxhash.xxh64_intdigest
-    hashes = [digest(raw[a:b], SEED) for a, b in zip(at[shingle].tolist(), (at + size)[last].tolist())]
-    bits = np.unpackbits(np.array(hashes, dtype=">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    out = np.zeros((len(n), 64), dtype=bool)
-    some = np.flatnonzero(n)
-    if len(some):
-        begin = (np.cumsum(n) - n)[some]
-        out[some] = 2 * np.add.reduceat(bits, begin, axis=0, dtype=np.int32) > n[some, None]
-    return np.packbits(out, axis=1).view(">u8").ravel().astype(np.uint64)
+    raw, digest = memoryview(text), xxhash.xxh64_intdigest
+    ends_of_text = np.cumsum(n)
+    set_in = np.zeros((len(n), 64), dtype=np.int32)
+    for begin in range(0, int(n.sum()), SHINGLES_AT_ONCE):
+        place = np.arange(begin, min(begin + SHINGLES_AT_ONCE, int(n.sum())))
+        owner = np.searchsorted(ends_of_text, place, "right")
+        word = first[owner] + place - (ends_of_text - n)[owner]
+        last = np.minimum(word + shingle_words, first[owner + 1]) - 1
+        hashes = [digest(raw[a:b], SEED) for a, b in zip(at[word].tolist(), (at + size)[last].tolist())]
+        bits = np.unpackbits(np.array(hashes, dtype=">u8").view(np.uint8).reshape(-1, 8), axis=1)
+        texts_here, start = np.unique(owner, return_index=True)
+        set_in[texts_here] += np.add.reduceat(bits, start, axis=0, dtype=np.int32)
+    return np.packbits(2 * set_in > n[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def close_pairs(group: np.ndarray, prints: np.ndarray, radius: int, turn: int = 1):
@@ -152,12 +157,21 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     tables = F.array(*(F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(signed)))
     tabled = distinct.select("fingerprint", F.explode(tables).alias("t")).select("t.table", "t.key", "fingerprint")
     edges = tabled.repartition("table", "key").mapInArrow(links, "a bigint, b bigint")
-    rooted = distinct.join(components(edges), F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", "n", F.coalesce("root", "fingerprint").alias("root")
+    rooted = materialize(
+        distinct.join(components(edges), F.col("fingerprint") == F.col("node"), "left").select(
+            "fingerprint", "least", "n", F.coalesce("root", "fingerprint").alias("root")
+        ),
+        "simhash",
+    )
+    names = materialize(
+        rooted.groupBy("root").agg(
+            F.min("least").alias("component_id"), F.sum("n").alias("group_size"), F.count(F.lit(1)).alias("members")
+        ),
+        "simhash",
     )
-    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"), F.sum("n").alias("group_size"))
-    found = rooted.join(names, "root").select("fingerprint", "root", "component_id", "group_size")
-    return printed.join(found, "fingerprint").select(
+    # One group may have most fingerprints, and one fingerprint most rows.
+    found = materialize(join_uneven(rooted.drop("least"), names, "root", "members"), "simhash")
+    return join_uneven(printed, found, "fingerprint", "n").select(
         "doc_id", "digest", "fingerprint", "root", "component_id", "group_size"
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foodseg.llm.passages import covered, find_segments, keyed, resolve, with_places
-from foodseg.llm.text import WHITE_SPACE, gather, range_hashes, slices, sums, text_bytes, words
+from foodseg.llm.text import WHITE_SPACE, gather, slices, sums, text_bytes, word_hashes, words
 from foodseg.session import materialize
 from foodseg.sources.tables import read_table
 
@@ -27,7 +27,7 @@ FIRST_WORDS = 10
 def word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     starts, ends, first = words(data, offsets, WHITE_SPACE)
-    return range_hashes(data, starts, ends), first
+    return word_hashes(data, starts, ends), first
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, crowd: int | None = None) -> DataFrame:

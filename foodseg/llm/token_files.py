@@ -18,10 +18,10 @@ import uuid
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foodseg.llm.files import shared_file
 from foodseg.llm.text import binary_column, slices, text_bytes
 from foodseg.llm.tokens import BATCH_BYTES, text_encoder, tokenizer_file
 from foodseg.session import new_work_dir
@@ -104,7 +104,7 @@ def write_token_files(
         writer = None
         for part in slices(batches, limit=BATCH_BYTES):
             if writer is None:
-                files, root = FileSystem.from_uri(folder)
+                files, root = shared_file(folder)
                 files.create_dir(root, recursive=True)
                 name = f"{uuid.uuid4().hex}.tok"
                 out = files.open_output_stream(f"{root}/{name}")
@@ -136,7 +136,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             for path, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
-                files, name = FileSystem.from_uri(path)
+                files, name = shared_file(path)
                 with files.open_input_file(name) as file:
                     rows, held = [], 0
                     for doc_id, ids in read_planes(file):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodseg.llm.text import LOWER, NOT_ALPHANUMERIC, range_hashes, slices, text_bytes, words
+from foodseg.llm.text import LOWER, NOT_ALPHANUMERIC, slices, text_bytes, word_hashes, words
 from foodseg.sources.tables import read_table
 
 # Words are hashed to so many features.
@@ -33,7 +33,7 @@ def word_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(column)
     data = LOWER[data]
     starts, ends, first = words(data, offsets, NOT_ALPHANUMERIC)
-    features = range_hashes(data, starts, ends) % np.uint64(FEATURES)
+    features = word_hashes(data, starts, ends) % np.uint64(FEATURES)
     text = np.repeat(np.arange(len(column), dtype=np.uint64), np.diff(first))
     pairs = np.unique(text * np.uint64(FEATURES) + features)
     return (pairs // np.uint64(FEATURES)).astype(np.int64), (pairs % np.uint64(FEATURES)).astype(np.int64)

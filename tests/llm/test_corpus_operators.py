@@ -12,6 +12,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from foodseg.llm import (
@@ -28,6 +29,7 @@ from foodseg.llm import (
     toxicity,
 )
 from foodseg.llm.components import components
+from foodseg.llm.rows import join_uneven
 from foodseg.llm.text import text_bytes
 from foodseg.llm.tokens import TextEncoder, tokenizer_file
 from foodseg.session import new_work_dir
@@ -296,6 +298,21 @@ def test_selected_text_resembles_the_target(spark):
     assert got.where("selected AND doc_id < 600 AND doc_id % 2 = 0").count() == 0
 
 
+def test_log_weights_are_those_of_plain_counts(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["ab", "cd", "ef", "gh!"], k=rng.randint(0, 9))) for _ in range(40)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id INT, text STRING")
+    size, counts = resample.n_buckets(40), []
+    for group in (texts, texts[:10]):
+        found = np.bincount(resample.ngrams(pa.array(group), size)[0], minlength=size) + 1
+        counts.append(np.log(found / found.sum()))
+    got = {r["doc_id"]: r["log_weight"] for r in resample.resample(table, table.where("doc_id < 10")).collect()}
+    for i, text in enumerate(texts):
+        own = resample.ngrams(pa.array([text]), size)[0]
+        assert got[i] == pytest.approx(50 * (counts[1] - counts[0])[own].mean() if len(own) else 0)
+    assert resample.n_buckets(4 * 10**6) == 2 * resample.n_buckets(10**6) > resample.n_buckets(10) == 1 << 14
+
+
 def test_filters_judge_rows_not_ids(spark):
     """Rows without ``doc_id``, or with one that other rows have too, stay or go by their own text."""
     rng = random.Random(6)
@@ -332,3 +349,35 @@ def test_empty_tables(spark):
         bpe.encode_and_decode(none),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_a_passage_of_thousands_of_items_in_many_documents(spark):
+    words = [f"w{i}" for i in range(14)]
+    items = spark.createDataFrame([(i, f"i{i} " + " ".join(words)) for i in range(3000)], "item_id BIGINT, text STRING")
+    rows = spark.createDataFrame([(i, " ".join(words) + f" d{i}") for i in range(300)], "doc_id BIGINT, text STRING")
+    got = decontaminate.find_passages(rows, items).selectExpr("n_hit", "size(items) n", "longest").distinct().collect()
+    assert [tuple(r) for r in got] == [(14, 3000, 14)]
+
+
+def test_hot_groups_are_joined_without_a_hot_task(spark):
+    rows = spark.createDataFrame([(i, 0 if i % 2 else i) for i in range(4000)], "id INT, k INT").cache()
+    facts = rows.groupBy("k").agg(F.count("*").alias("n")).cache()
+    found = join_uneven(rows, facts, "k", "n")
+    want = [(k, i, 2001 if k == 0 else 1) for i, k in map(tuple, rows.collect())]
+    assert sorted(map(tuple, found.select("k", "id", "n").collect())) == sorted(want)
+
+
+def test_fingerprints_are_those_of_plain_simhash(monkeypatch):
+    monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 7)
+    for text, got in zip((r[1] for r in corpus()), simhash.fingerprints(pa.array([r[1] for r in corpus()], pa.string())).tolist()):
+        words = WORDS.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        assert got == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_columns_may_have_any_name(spark):
+    rows = [(1, "a b c d", 1, 2), (2, "a b c d", 3, 4), (3, "x", 5, 6)]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, _id INT, _digest INT")
+    for left in (exact_dedup.drop_copies(table), simhash.keep_one(table)):
+        assert left.columns == table.columns and left.count() == 2
