@@ -320,8 +320,8 @@ def kmeans_k_search(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: i
     """For each k: clusters found, mean silhouette and within-cluster cost, to choose k."""
     _, z = _scaled_catalog(spark, data_dir)
     rows = []
-    for k in range(k_min, k_max + 1):
-        res = km.fit(z, ZCOLS, k=k, seed=seed)
+    ks = list(range(k_min, k_max + 1))
+    for k, res in zip(ks, km.fit_sizes(z, ZCOLS, ks, seed)):
         found = sum(1 for n in res.sizes() if n > 0)
         score = _silhouette_value(z, res) if found > 1 else None
         rows.append((k, found, score, float(sum(res.cost()))))
