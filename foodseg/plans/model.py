@@ -348,6 +348,14 @@ def segment_confidence(
     )
 
 
+def robust_segmentation(spark: SparkSession, data_dir: str, k: int = 3, out: float = 0.01, seed: int = 42) -> DataFrame:
+    """Segments that a few absurd nutrient values can't take for themselves: the share ``out`` of the lines is left out."""
+    _, z = _scaled_catalog(spark, data_dir)
+    _, labelled = km.fit_trimmed(z, ZCOLS, "line_no", k, out, seed)
+    z.unpersist()
+    return labelled
+
+
 def _run_tables(spark: SparkSession, data_dir: str):
     return (
         tables.label_runs(spark, data_dir),
