@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foodseg.llm.rows import join_uneven
 from foodseg.session import materialize
 
 
@@ -22,10 +23,12 @@ def components(edges: DataFrame) -> DataFrame:
     while (state := now.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
         before = state
         both = now.unionAll(now.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").where("b != m").select("b", "m").unionAll(least)
+        least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n")), "components")
+        # One node may have most links.
+        larger = join_uneven(both, least, "a", "n").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = materialize(larger, "components")
+        least = materialize(larger.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")), "components")
+        smaller = join_uneven(larger, least, "a", "n").where("b != m").select("b", "m").unionAll(least.select("a", "m"))
         now = materialize(smaller.toDF("a", "b").distinct(), "components")
     return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(
         now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()

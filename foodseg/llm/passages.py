@@ -29,7 +29,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foodseg.llm.text import mixed, slices
+from foodseg.llm.text import SLICE_BYTES, mixed, slices
+
+# Rows of segments worked on at once, in bytes.
+GROUP_BYTES = 32 << 20
 
 # Window starts worked on at once.
 BLOCK = 1 << 19
@@ -187,14 +190,35 @@ def settled_rows(found: Iterable[Found]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.Table]:
+    """Batches sorted by ``k`` as tables of about ``limit`` bytes, none of which ends within a ``k``."""
+    held, size = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if size >= limit:
+            k = batch["k"].to_numpy()
+            end = int(np.searchsorted(k, held[-1]["k"][-1].as_py(), "right"))
+            held.append(batch.slice(0, end))
+            batch = batch.slice(end)
+            if not batch.num_rows:
+                continue
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def resolve(rows: DataFrame) -> DataFrame:
     """``doc, at, k``: every repeated segment (``k`` null), and those still open (with their anchor)."""
 
     def run(batches):
-        some = [b for b in batches if b.num_rows]
-        if not some:
-            return
-        table = pa.Table.from_batches(some).combine_chunks()
+        for table in whole_groups(batches, GROUP_BYTES):
+            yield from settled(table.combine_chunks())
+
+    def settled(table):
         k, doc, at = (table[n].to_numpy() for n in ("k", "doc", "at"))
         known = table["c"].is_null().to_numpy()
         c = table["c"].fill_null(0).to_numpy()
@@ -206,7 +230,7 @@ def resolve(rows: DataFrame) -> DataFrame:
         )
         yield pa.RecordBatch.from_arrays([pa.array(doc[still]), pa.array(at[still]), pa.array(k[still])], names=["doc", "at", "k"])
 
-    return rows.repartition("k").mapInArrow(run, "doc bigint, at bigint, k bigint")
+    return rows.repartition("k").sortWithinPartitions("k").mapInArrow(run, "doc bigint, at bigint, k bigint")
 
 
 def crowded_anchors(docs: DataFrame, symbols: Callable, window: int, gram: int, limit: int | None = None) -> np.ndarray:

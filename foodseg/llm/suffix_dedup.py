@@ -10,15 +10,13 @@ at which two strings count as equal.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodseg.llm.passages import covered, find_segments, keyed, packed, resolve, unpacked, with_places
-from foodseg.llm.text import BYTE_CODES, SLICE_BYTES, binary_column, gather, slices, sums, text_bytes
+from foodseg.llm.passages import covered, find_segments, keyed, packed, resolve, unpacked, whole_groups, with_places
+from foodseg.llm.text import BYTE_CODES, binary_column, gather, slices, sums, text_bytes
 from foodseg.session import materialize
 from foodseg.sources.tables import read_table
 
@@ -64,27 +62,6 @@ def suffix_buckets(data: np.ndarray, depth: int) -> np.ndarray:
     return bucket[:n]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.Table]:
-    """Batches sorted by ``k`` as tables of about ``limit`` bytes, none of which ends within a ``k``."""
-    held, size = [], 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        if size >= limit:
-            k = batch["k"].to_numpy()
-            end = int(np.searchsorted(k, held[-1]["k"][-1].as_py(), "right"))
-            held.append(batch.slice(0, end))
-            batch = batch.slice(end)
-            if not batch.num_rows:
-                continue
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-        held.append(batch)
-        size += batch.nbytes
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, gram_bytes: int = GRAM_BYTES, crowd: int | None = None) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary) for every row of ``docs``.
 
