@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import dataclasses
 
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foodseg.functions.vectors import filled, min_sq_dist, norm
+from foodseg.functions.vectors import all_of, filled, min_sq_dist, norm
 from foodseg.operators import kmeans as km
 from foodseg.operators import silhouette as sil
 from foodseg.operators.features import check_numeric, has_infinite
-from foodseg.operators.runs import label_rows, load_run_model
+from foodseg.operators.runs import label_rows, latest_published_run_id, load_run_model
 from foodseg.plans.prepare import prepare_catalog
 from foodseg.session import materialize
 from foodseg.sources import tables
@@ -356,6 +358,44 @@ def robust_segmentation(spark: SparkSession, data_dir: str, k: int = 3, out: flo
     return labelled
 
 
+def tree_boxes(node, above: tuple, up_to: tuple) -> list[tuple[tuple, tuple, int]]:
+    """The limits and the label of every leaf below a node of a fitted decision tree."""
+    if node.subtreeDepth() == 0:
+        return [(above, up_to, int(node.prediction()))]
+    at, limit = node.split().featureIndex(), float(node.split().threshold())
+    left, right = [*up_to], [*above]
+    left[at] = right[at] = limit
+    return tree_boxes(node.leftChild(), above, tuple(left)) + tree_boxes(node.rightChild(), tuple(right), up_to)
+
+
+def segment_rules(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
+    """What the segments of the latest published run stand for, as a few nutrient limits for each.
+
+    Up to two to the power of ``depth`` rules; every product fits exactly one.  They are the leaves of a decision tree.
+    """
+    run = latest_published_run_id(tables.label_runs(spark, data_dir))
+    cols = [f"x{i}" for i in range(len(FEATURES))]
+    lines = materialize(labelled_run(spark, data_dir, -1 if run is None else run), "labelled_run")
+    schema = "rule INT, prediction INT, above ARRAY<DOUBLE>, up_to ARRAY<DOUBLE>, lines BIGINT, agreeing BIGINT"
+    if lines.isEmpty():
+        return spark.createDataFrame([], schema)
+    tree = DecisionTreeClassifier(featuresCol="_v", labelCol="cluster", maxDepth=depth, maxBins=256, seed=1)
+    root = tree.fit(VectorAssembler(inputCols=cols, outputCol="_v").transform(lines))._java_obj.rootNode()
+    none = (None,) * len(cols)
+    boxes = tree_boxes(root, none, none)
+    rule = F.lit(None).cast("int")
+    for i, (above, up_to, _) in enumerate(boxes):
+        fits = [F.col(c) > low for c, low in zip(cols, above) if low is not None]
+        fits += [F.col(c) <= high for c, high in zip(cols, up_to) if high is not None]
+        rule = F.when(all_of(fits), i).otherwise(rule)
+    counts = lines.groupBy(rule.alias("rule"), "cluster").count().collect()  # a few rows for each rule
+    rows = []
+    for i, (above, up_to, label) in enumerate(boxes):
+        own = {r["cluster"]: r["count"] for r in counts if r["rule"] == i}
+        rows.append((i, label, list(above), list(up_to), sum(own.values()), own.get(label, 0)))
+    return spark.createDataFrame(rows, schema)
+
+
 def _run_tables(spark: SparkSession, data_dir: str):
     return (
         tables.label_runs(spark, data_dir),
