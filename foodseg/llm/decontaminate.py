@@ -238,7 +238,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
     """``docs`` without the contaminated rows; all columns as they were.
 
     Each row is judged by its own text where it is read, so nothing is shuffled and rows
-    that share a ``doc_id`` don't affect each other.
+    that share a ``doc_id`` don't affect each other.  Null and empty texts hold no passage, so they stay.
     """
     blocks = item_blocks(items)
 

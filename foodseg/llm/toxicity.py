@@ -139,7 +139,11 @@ def toxic_score(docs: DataFrame, weights: np.ndarray) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that score 0.5 or more; all columns as they were."""
+    """``docs`` without the rows that score 0.5 or more; all columns as they were.
+
+    Null and empty texts have no telling word and stay, unless most text is toxic.  Rows with equal texts
+    stay or go together, whatever their ``doc_id``.
+    """
     return docs.where(toxic_score(docs, learn(docs, labels)) < 0.5)
 
 

@@ -105,6 +105,9 @@ def test_exact_copies(spark, sf001, texts):
         groups[lower(text)].append(doc_id)
     want = {i: (max(ids), len(ids), i == max(ids), sha(text)) for text, ids in groups.items() for i in ids}
     assert rows(exact_dedup.exact_copies(spark, sf001), "keep_id", "group_size", "kept", "text_sha256") == want
+    with duckdb.connect() as con:
+        con.execute(f"CREATE VIEW documents AS SELECT * FROM '{sf001}/documents.parquet'")
+        assert {r[0]: r[1:] for r in con.execute(exact_dedup.EXACT_COPIES_SQL).fetchall()} == want
 
 
 def contaminated(texts, items) -> dict[int, tuple]:
