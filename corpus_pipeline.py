@@ -2,6 +2,10 @@
 
 Each stage gets the rows that its predecessor kept, as read back from Parquet, so a
 lost executor never costs more than the stage at work.
+
+Null and empty texts hold nothing toxic and no benchmark passage.  They count as copies of each other, so
+one row of them is left, with no token ids.  Rows without ``doc_id``, or with one that others
+have too, are judged by their own text.
 """
 
 from __future__ import annotations

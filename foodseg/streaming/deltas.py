@@ -84,7 +84,9 @@ def compact_streamed_catalog(catalog: DataFrame, state_root: str, epoch: int, ke
 
 def apply_messages(messages: DataFrame, epoch: int, catalog: DataFrame, state_root: str, compact_every: int) -> None:
     """Update the streamed catalog under ``state_root`` with the messages of one epoch."""
-    _change_log(catalog.sparkSession, state_root).write(epoch, winners(change_versions(messages)))
+    # As many files as the messages came in, since a small batch isn't worth a task for each shuffle partition.
+    changed = winners(change_versions(messages)).coalesce(max(1, messages.rdd.getNumPartitions()))
+    _change_log(catalog.sparkSession, state_root).write(epoch, changed)
     if (epoch + 1) % compact_every == 0:
         compact_streamed_catalog(catalog, state_root, epoch)
 
