@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from foodseg.operators.ordinal import differs, pair_by_position, with_row_num
+from foodseg.operators.ordinal import differs, pair_by_position, with_next, with_row_num
 
 
 def _snapshot(spark, labels, start=10, step=3):
@@ -87,3 +87,21 @@ def test_pair_by_position_pads_the_shorter_side(spark):
     rows = pair_by_position(a, b).orderBy("row_num").select("row_num", "prediction_was", "prediction_now")
     assert [tuple(r) for r in rows.collect()] == [(0, 1, 1), (1, 2, 2), (2, None, 3), (3, None, 4)]
     assert pair_by_position(a, b).filter(F.col("_in_old")).count() == 2
+
+
+def test_the_next_value_is_found_across_partitions(spark):
+    """Most rows belong to one group, which is dealt out over several tasks."""
+    rows = [("hot", i * 3) for i in range(900)] + [(f"g{i % 40}", i) for i in range(200)] + [(None, 5), (None, 2)]
+    df = spark.createDataFrame(rows, "k STRING, t BIGINT").repartition(5)
+    after = {}
+    for k in {r[0] for r in rows}:
+        own = sorted(t for g, t in rows if g == k)
+        after |= {(k, t): n for t, n in zip(own, [*own[1:], None])}
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        got = with_next(df, ["k"], "t", "after").collect()
+    finally:
+        spark.conf.set(name, before)
+    assert len(got) == len(rows) and {(r["k"], r["t"]): r["after"] for r in got} == after
