@@ -80,7 +80,7 @@ def test_clusters_do_not_depend_on_the_partitioning(spark):
     df = spark.createDataFrame(rows, "line_no BIGINT, a DOUBLE, b DOUBLE")
     fits = []
     for n in (1, 7, 64):
-        dealt = km.persist(df.repartition(n))
+        dealt = df.repartition(n).cache()
         assert dealt.rdd.getNumPartitions() == n
         fits.append(km.fit_seeds(dealt, ["a", "b"], k=4, seeds=[1, 2, 42]))
     for one, seven, many in zip(*fits):
@@ -88,6 +88,11 @@ def test_clusters_do_not_depend_on_the_partitioning(spark):
         assert seven.centres == [pytest.approx(c) for c in one.centres] == many.centres
 
 
+def test_only_tables_of_few_parts_are_dealt_out_anew(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [km.persist(spark.range(99).repartition(n)).rdd.getNumPartitions() for n in (1, 64)] == [cores, 64]
+
+
 def test_fits_of_several_seeds_equal_single_fits(spark):
     rows = [(i, float(i * 37 % 101), float(i * i % 89)) for i in range(300)]
     df = spark.createDataFrame(rows, "line_no BIGINT, a DOUBLE, b DOUBLE")
