@@ -211,11 +211,14 @@ def whole_groups(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
         yield pa.Table.from_batches(held)
 
 
-def resolve(rows: DataFrame) -> DataFrame:
-    """``doc, at, k``: every repeated segment (``k`` null), and those still open (with their anchor)."""
+def resolve(rows: DataFrame, sort: bool = True) -> DataFrame:
+    """``doc, at, k``: every repeated segment (``k`` null), and those still open (with their anchor).
+
+    With ``sort``, a task holds some groups at a time, else its whole partition, which saves the disk of sorting.
+    """
 
     def run(batches):
-        for table in whole_groups(batches, GROUP_BYTES):
+        for table in whole_groups(batches, GROUP_BYTES if sort else float("inf")):
             yield from settled(table.combine_chunks())
 
     def settled(table):
@@ -230,7 +233,8 @@ def resolve(rows: DataFrame) -> DataFrame:
         )
         yield pa.RecordBatch.from_arrays([pa.array(doc[still]), pa.array(at[still]), pa.array(k[still])], names=["doc", "at", "k"])
 
-    return rows.repartition("k").sortWithinPartitions("k").mapInArrow(run, "doc bigint, at bigint, k bigint")
+    dealt = rows.repartition("k")
+    return (dealt.sortWithinPartitions("k") if sort else dealt).mapInArrow(run, "doc bigint, at bigint, k bigint")
 
 
 def crowded_anchors(docs: DataFrame, symbols: Callable, window: int, gram: int, limit: int | None = None) -> np.ndarray:

@@ -74,7 +74,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, gram_bytes: int
     ``crowd`` only tunes how work is dealt out (see :func:`foodseg.llm.passages.crowded_anchors`).
     """
     docs = keyed(docs)
-    found = materialize(resolve(find_segments(docs, byte_symbols, min_bytes, gram_bytes, crowd)), "suffix_dedup")
+    found = materialize(resolve(find_segments(docs, byte_symbols, min_bytes, gram_bytes, crowd), sort=False), "suffix_dedup")
 
     def cut(batches):
         for part in slices(batches):
