@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from foodseg.functions.blocks import pack
 from foodseg.operators import kmeans as km
 from foodseg.operators import silhouette as sil
 from foodseg.plans import catalog
@@ -124,3 +127,27 @@ def test_replacing_a_table_keeps_the_old_one_readable(spark):
     old = spark.read.parquet(path)
     replace_table(spark.range(5), path)
     assert spark.read.parquet(path).count() == 5 and old.columns == ["id"]
+
+
+def test_many_models_take_their_steps_and_scores_in_one_pass(spark):
+    rng = np.random.default_rng(5)
+    points = np.round(rng.lognormal(size=(5_000, 6)), 3)
+    cols = [f"z{i}" for i in range(6)]
+    df = km.persist(spark.createDataFrame(pa.table(dict(zip(cols, points.T)))))
+    df.count()
+    models = [points[: k + 1].tolist() for k in range(1, 10)]
+    found = km.lloyd_steps(df, cols, models)
+    assert km.lloyd_steps(pack(df, cols), cols, models)[3][0].n == found[3][0].n
+    for centres, moments in zip(models, found):
+        label = ((points[:, None] - np.array(centres)) ** 2).sum(axis=2).argmin(axis=1)
+        for i, m in moments.items():
+            own = points[label == i]
+            assert m.n == len(own)
+            assert m.mean == pytest.approx(own.mean(axis=0))
+            assert m.var_pop == pytest.approx(own.var(axis=0))
+    scores = sil.mean_silhouettes(df, cols, list(zip(models, found)))
+    for centres, moments, score in list(zip(models, found, scores))[::4]:
+        point = [F.col(c) for c in cols]
+        rows = df.select(*cols, km.assign(point, centres).alias("label"))
+        assert score == pytest.approx(sil.with_silhouette(rows, point, "label", moments).agg(F.avg("s")).first()[0])
+    df.unpersist()
