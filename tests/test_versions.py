@@ -200,3 +200,21 @@ def test_votes_of_several_seeds(spark, sf001):
         best = min(counts, key=lambda label: (-counts[label], label))
         assert (r["prediction"], r["votes"]) == (best, counts[best]) and len(r["labels"]) == 3
     assert all({r["labels"][i] for r in found} == {0, 1, 2} for i in range(3))
+
+
+def test_votes_follow_the_nearest_centres_of_each_seed(spark, sf001, monkeypatch):
+    seen, fit = [], model.km.fit_seeds
+
+    def watched(z, cols, k, seeds):
+        seen.append((z, fit(z, cols, k, seeds)))
+        return seen[0][1]
+
+    monkeypatch.setattr(model.km, "fit_seeds", watched)
+    voted = model.segment_confidence(spark, sf001)
+    # The labels come from array work in tasks, not from an expression that repeats every distance for every vote.
+    assert "array_position" not in voted._jdf.queryExecution().optimizedPlan().toString()
+    (z, fits), = seen
+    cols = [F.col(c) for c in model.ZCOLS]
+    for i, found in enumerate(fits):
+        alone = z.select("line_no", model.km.assign(cols, found.centres).alias("label"))
+        assert voted.join(alone, "line_no").where(F.col("labels")[i] != F.col("label")).count() == 0
