segment_daily_balance: shuffle segments instead of whole product versions

Symptom: The job wrote and read 207 MB of shuffle data for 1.1 million products and 130,000 change messages (0.08 GB of Parquet).
Evidence: All versions went through two shuffles, by code and batch (99 MB) and then by code (108 MB), each time with names and nutrients, although the result only needs edit times and segments.
Fix: Versions are labelled before they are sent. Lines go without their values, since line numbers already tell them apart, and only once, partitioned by code; messages keep their values for ties and are reduced to one per code and batch before they join the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1117 -> 351 s, shuffle 2.10 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 52 -> 9 s, peak JVM execution memory of a task 235 -> 105 MB; at 6 GB of input CPU 5476 -> 843 s, shuffle 12.84 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.18 GB, longest task 55 -> 17 s, peak JVM execution memory of a task 336 -> 185 MB; with hot keys, at 1 GB of input CPU 1073 -> 398 s, shuffle 2.07 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 60 -> 14 s, peak JVM execution memory of a task 235 -> 105 MB.

@@ -71,14 +71,9 @@ def daily_balance(catalog: DataFrame, changes: DataFrame, model: RunModel) -> Da
 
     Products without a label make up the segment NULL.  One row per batch and segment.
     """
-    versions = winners_by_batch(catalog, changes)
-    segment = F.coalesce("prediction", F.lit(-1))
-    labelled = label_messages(model, versions.select("code", "batch", "v", *(f"v.{c}" for c in model.features))).select(
-        "code", "batch", F.struct("v", F.when(F.col("v.is_delete") == 0, segment).alias("segment")).alias("w")
-    )
-    # The winner after each batch is the greatest version so far; a code has one row for each batch at most.
+    # The winner after each batch is the greatest version so far.
     in_time = Window.partitionBy("code").orderBy("batch")
-    so_far = labelled.select("code", "batch", F.max("w").over(in_time).alias("w"))
+    so_far = winners_by_batch(catalog, changes, model).select("code", "batch", F.max("w").over(in_time).alias("w"))
     steps = so_far.select("batch", F.lag("w.segment").over(in_time).alias("was"), F.col("w.segment").alias("now"))
     moves = steps.groupBy("batch", "was", "now").count().where("NOT was <=> now").collect()  # a few rows for each batch
     batches = sorted(r[0] for r in changes.select("batch_id").distinct().collect())
@@ -97,10 +92,29 @@ def daily_balance(catalog: DataFrame, changes: DataFrame, model: RunModel) -> Da
     return catalog.sparkSession.createDataFrame(rows, "batch_id INT, segment INT, " + ", ".join(f"{c} BIGINT" for c in counts))
 
 
-def winners_by_batch(catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """``code, batch, v``: the winning version of each code among those of one batch; the export is batch 0."""
-    versions = export_versions(catalog).unionByName(change_versions(changes))
-    return versions.groupBy("code", F.col("v.batch_id").alias("batch")).agg(F.max("v").alias("v"))
+def winners_by_batch(catalog: DataFrame, changes: DataFrame, model: RunModel) -> DataFrame:
+    """``code, batch, w``: the winning version of each code among those of one batch; the export is batch 0.
+
+    Of versions, ``w`` has what ranks them between batches and their segment, which is NULL for deletes.
+    """
+
+    def ranked(is_change: int, batch: Column, segment: Column) -> list[str | Column]:
+        rank = ["v.last_modified_t", F.lit(is_change).alias("is_change"), batch.alias("batch")]
+        return ["code", batch.alias("batch"), F.struct(*rank, segment.alias("segment")).alias("w")]
+
+    segment = F.coalesce("v.prediction", F.lit(-1))
+    # Line numbers don't repeat, so lines are told apart without their other values.
+    lines = winners(_labelled(export_versions(catalog), model, "last_modified_t", "line_no")).select(*ranked(0, F.lit(0), segment))
+    messages = _labelled(change_versions(changes), model, "*").groupBy("code", "v.batch_id").agg(F.max("v").alias("v"))
+    messages = messages.select(*ranked(1, F.col("v.batch_id"), F.when(F.col("v.is_delete") == 0, segment)))
+    # Lines are partitioned by code already; with the messages dealt out alike, they aren't sent again to follow a code.
+    return lines.unionByName(messages.repartition("code"))
+
+
+def _labelled(versions: DataFrame, model: RunModel, *fields: str) -> DataFrame:
+    """``code, v``: these fields of the versions, and the label that ``model`` gives them."""
+    labelled = label_messages(model, versions.select("code", "v", *(f"v.{c}" for c in model.features)))
+    return labelled.select("code", F.struct(*(f"v.{c}" for c in fields), "prediction").alias("v"))
 
 
 def segment_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
