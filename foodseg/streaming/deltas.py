segment_daily_balance: compute each distance to a centre once when labelling

Symptom: Labelling took most of the job's time: the stage that reads and labels 1.1 million products used 27 of its 35 CPU seconds.
Evidence: label_messages put the whole prediction behind the test for infinite values. Spark shares common parts only of what it computes for every row, so the generated code repeated the scaling and distances of each product many times.
Fix: The prediction itself is tested first, and thus computed once for each row. Labels stay the same, also for infinite, missing and zero values. Other jobs that label change messages use the same code; their results are unchanged, their cost wasn't measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1117 -> 351 s, shuffle 2.10 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 52 -> 9 s, peak JVM execution memory of a task 235 -> 105 MB; at 6 GB of input CPU 5476 -> 843 s, shuffle 12.84 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.18 GB, longest task 55 -> 17 s, peak JVM execution memory of a task 336 -> 185 MB; with hot keys, at 1 GB of input CPU 1073 -> 398 s, shuffle 2.07 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 60 -> 14 s, peak JVM execution memory of a task 235 -> 105 MB.

@@ -117,7 +117,9 @@ def stream_delta_upsert(
 def label_messages(model: RunModel, messages: DataFrame) -> DataFrame:
     """Messages with the model's prediction; an infinite feature or a cosine zero vector gives NULL."""
     infinite = any_of([is_infinite(c) for c in model.features])
-    return messages.withColumn("prediction", F.when(~infinite, model.predict()))
+    # Tested first, the prediction isn't behind a condition; Spark computes what its parts share once for each row only then.
+    prediction = model.predict()
+    return messages.withColumn("prediction", F.when(prediction.isNotNull() & ~infinite, prediction))
 
 
 def stream_assign_segments(changes: DataFrame, model: RunModel, out_root: str, checkpoint: str) -> DataFrame:

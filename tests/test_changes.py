@@ -238,3 +238,27 @@ def test_a_batch_in_two_files_counts_each_message_once(spark, tmp_path):
         _stream(spark, feed), cat, str(tmp_path / "out"), str(tmp_path / "state"), str(tmp_path / "c3")
     )
     assert quarantined.count() == 2
+
+
+@pytest.mark.parametrize("measure", ["squaredEuclidean", "cosine"])
+def test_labels_of_odd_values_share_their_distances(spark, measure):
+    inf, nan, cosine = float("inf"), float("nan"), measure == "cosine"
+    model = RunModel(1, ["a", "b"], [1.0, 2.0], {0: [1.0, 0.0], 1: [0.0, 1.0], 4: [9.0, 9.0]}, measure, 3)
+    rows = {
+        (2.0, None): 0,
+        (nan, 2.0): 1,
+        (8.0, 17.0): 4,
+        (None, nan): None if cosine else 0,
+        (inf, 1.0): None,
+        (None, -inf): None,
+        (-inf, inf): None,
+        (inf, nan): None,
+    }
+    labelled = sd.label_messages(model, spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i INT, a DOUBLE, b DOUBLE"))
+    assert [r.prediction for r in sorted(labelled.collect())] == list(rows.values())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = spark._jvm.PythonSQLUtils.explainString(labelled.select("i", "prediction")._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "subExpr" in code
